@@ -86,9 +86,24 @@ def normalized_difference(a: Column, b: Column) -> Column:
     return (a - b) / (a + b + F.lit(INDEX_EPSILON))
 
 
-def any_band(bands: str, k: int, pred) -> Column:
-    """True when ``pred`` holds for any of the first ``k`` bands."""
-    return F.exists(F.slice(F.col(bands), 1, k), lambda e: pred(e.cast("double")))
+# Pixels with at most this many bands are tested by unrolled element access,
+# which stays inside generated code; wider pixels fall back to ``exists``.
+UNROLLED_BANDS = 8
+
+
+def any_band(bands: str, k: int | None, pred) -> Column:
+    """True when ``pred`` holds for any of the first ``k`` bands (all bands if ``k`` is None)."""
+    b = F.col(bands)
+    n = UNROLLED_BANDS if k is None else min(k, UNROLLED_BANDS)
+    unrolled = F.lit(False)
+    for i in range(n):
+        e = F.get(b, i).cast("double")
+        unrolled = unrolled | F.coalesce(pred(e), F.lit(False))
+    if k is not None and k <= UNROLLED_BANDS:
+        return unrolled
+    rest = F.slice(b, 1, k) if k is not None else b
+    wide = F.exists(rest, lambda e: F.coalesce(pred(e.cast("double")), F.lit(False)))
+    return F.when(F.size(b) <= UNROLLED_BANDS, unrolled).otherwise(wide)
 
 
 def is_valid_value(e: Column) -> Column:

@@ -6,8 +6,6 @@ code generation on the executors and never call back into Python.
 
 from __future__ import annotations
 
-from itertools import chain
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,22 +36,32 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# White space removed from both ends of report fields: space, tab, line feed,
+# carriage return, form feed and vertical tab.
+WHITESPACE = " \t\n\r\f\x0b"
+
+
 def strip_ws(c: Column | str) -> Column:
-    """Remove leading and trailing white space, tabs included (``trim`` keeps tabs)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    """Remove leading and trailing white space, tabs included (plain ``trim`` keeps tabs)."""
+    return F.btrim(_col(c), F.lit(WHITESPACE))
 
 
 def state_key(c: Column | str) -> Column:
     """Lookup key for a state: stripped, lower-cased, ``_`` read as a space."""
-    return F.regexp_replace(F.lower(strip_ws(c)), "_", " ")
+    return F.translate(F.lower(strip_ws(c)), "_", " ")
 
 
 def normalize_state(c: Column | str, aliases: dict[str, str] | None = None,
                     keep_unknown: bool = False) -> Column:
     """Canonical state name, or null (or the stripped text) for unknown states."""
     aliases = STATE_ALIASES if aliases is None else aliases
-    mapping = F.create_map(*[F.lit(v) for v in chain.from_iterable(aliases.items())])
-    canonical = F.try_element_at(mapping, state_key(c))
+    key = state_key(c)
+    canonical = None
+    for alias, name in aliases.items():
+        canonical = (F.when(key == alias, F.lit(name)) if canonical is None
+                     else canonical.when(key == alias, F.lit(name)))
+    if canonical is None:
+        canonical = F.lit(None).cast("string")
     if keep_unknown:
         return F.coalesce(canonical, strip_ws(c))
     return canonical

@@ -31,19 +31,22 @@ def river_daily(river: DataFrame) -> DataFrame:
     )
 
 
-def regional_river(river: DataFrame) -> DataFrame:
-    """River readings used for state-level figures.
+def regional_river_daily(river: DataFrame) -> DataFrame:
+    """Per state and day, mean and max of the river readings used for state figures.
 
-    Level readings, or discharge readings for a state that has no level
-    readings at all.  The per-state check runs on a per-state-and-type
-    aggregate, which is tiny, instead of on the readings.
+    Level readings are used, or discharge readings for a state that has no
+    level readings at all.  Readings are first reduced to one partial row per
+    state, day and measure; the per-state choice of measure is then a window
+    over that small table (its size grows with days, not with readings).
     """
-    kinds = (river.groupBy("state")
-             .agg(F.max(F.col("river_measure_type") == LEVEL).alias("has_level")))
-    return (river.join(F.broadcast(kinds), "state")
-            .filter((F.col("river_measure_type") == LEVEL)
-                    | (~F.col("has_level") & (F.col("river_measure_type") == DISCHARGE)))
-            .drop("has_level"))
+    per_type = river.groupBy("state", "date", "river_measure_type").agg(
+        F.sum("value").alias("s"), F.count("value").alias("n"), F.max("value").alias("mx"))
+    has_level = F.max(F.col("river_measure_type") == LEVEL).over(Window.partitionBy("state"))
+    chosen = per_type.withColumn("has_level", has_level).filter(
+        (F.col("river_measure_type") == LEVEL)
+        | (~F.col("has_level") & (F.col("river_measure_type") == DISCHARGE)))
+    return chosen.groupBy("state", "date").agg(
+        (F.sum("s") / F.sum("n")).alias("river_mean"), F.max("mx").alias("river_max"))
 
 
 def regional_daily(rain: DataFrame, river: DataFrame) -> DataFrame:
@@ -55,8 +58,7 @@ def regional_daily(rain: DataFrame, river: DataFrame) -> DataFrame:
     """
     rain_day = rain.groupBy("state", "date").agg(
         F.avg("rainfall_mm").alias("rain_mean"), F.sum("rainfall_mm").alias("rain_sum"))
-    river_day = regional_river(river).groupBy("state", "date").agg(
-        F.avg("value").alias("river_mean"), F.max("value").alias("river_max"))
+    river_day = regional_river_daily(river)
     return rain_day.join(river_day, ["state", "date"], "full").select(
         "state", "date", "rain_mean", "rain_sum", "river_mean", "river_max")
 

@@ -102,7 +102,7 @@ def band_profile(pixels: DataFrame) -> DataFrame:
 
 def valid_windows(pixels: DataFrame, size: int = 512) -> DataFrame:
     """Windows of ``size`` pixels (origins at multiples of ``size``) holding any finite value."""
-    any_finite = F.exists("bands", lambda e: rx.is_finite(e.cast("double")))
+    any_finite = rx.any_band("bands", None, rx.is_finite)
     row = (F.floor(F.col("y") / size) * size).cast("int")
     col = (F.floor(F.col("x") / size) * size).cast("int")
     return (pixels.filter(any_finite)

@@ -8,38 +8,38 @@ from pyspark.sql import DataFrame, SparkSession
 from basinframe.operators import hydro
 from basinframe.plans import sql_parts as q
 from basinframe.sources.hydro import rain_readings, river_readings
-from basinframe.sources.tables import read_table
+from basinframe.sources.tables import read_table, read_text_rows
 
 
 def rainfall_daily(spark: SparkSession, tables: str) -> DataFrame:
     """Mean rainfall per state, district and day from standard rain files."""
-    rain = rain_readings(read_table(spark, tables, "rain_reports"), layout="standard")
+    rain = rain_readings(read_text_rows(spark, tables, "rain_reports"), layout="standard")
     return hydro.rainfall_daily(rain.rows)
 
 
 def rainfall_daily_any_layout(spark: SparkSession, tables: str) -> DataFrame:
     """Daily district rainfall from every file whose date and rain columns are recognisable."""
-    rain = rain_readings(read_table(spark, tables, "rain_reports"), layout="any")
+    rain = rain_readings(read_text_rows(spark, tables, "rain_reports"), layout="any")
     return hydro.rainfall_daily(rain.rows)
 
 
 def river_daily(spark: SparkSession, tables: str) -> DataFrame:
     """Daily mean, max, min and count per state, district, day and measure type."""
-    river = river_readings(read_table(spark, tables, "gauge_readings"))
+    river = river_readings(read_text_rows(spark, tables, "gauge_readings"))
     return hydro.river_daily(river.rows)
 
 
 def regional_daily(spark: SparkSession, tables: str) -> DataFrame:
     """Per state and day: rain mean and total, river mean and max over raw readings."""
-    rain = rain_readings(read_table(spark, tables, "rain_reports"), layout="any")
-    river = river_readings(read_table(spark, tables, "gauge_readings"))
+    rain = rain_readings(read_text_rows(spark, tables, "rain_reports"), layout="any")
+    river = river_readings(read_text_rows(spark, tables, "gauge_readings"))
     return hydro.regional_daily(rain.rows, river.rows)
 
 
 def yearly_numeric_profile(spark: SparkSession, tables: str) -> DataFrame:
     """Per state and year: mean, max, min and sample std of rain and river-level readings."""
-    rain = rain_readings(read_table(spark, tables, "rain_reports"), layout="standard")
-    river = river_readings(read_table(spark, tables, "gauge_readings"))
+    rain = rain_readings(read_text_rows(spark, tables, "rain_reports"), layout="standard")
+    river = river_readings(read_text_rows(spark, tables, "gauge_readings"))
     return hydro.yearly_numeric_profile(rain.rows, river.rows)
 
 

@@ -1,9 +1,9 @@
 """SQL fragments shared by the DuckDB statements that restate the jobs."""
 
-STRIP = r"regexp_replace({0}, '^\s+|\s+$', '', 'g')"
+STRIP = "trim({0}, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))"
 
 STATE_SQL = (
-    "CASE regexp_replace(lower(" + STRIP + "), '_', ' ', 'g') "
+    "CASE replace(lower(" + STRIP + "), '_', ' ') "
     "WHEN 'kerala' THEN 'Kerala' WHEN 'assam' THEN 'Assam' WHEN 'odisha' THEN 'Odisha' "
     "WHEN 'uttar pradesh' THEN 'Uttar Pradesh' WHEN 'uttarpradesh' THEN 'Uttar Pradesh' END"
 )
