@@ -82,7 +82,7 @@ GROUP BY state, district, date
 
 RIVER_ROWS_SQL = """
 SELECT {state} AS state, {district} AS district, ts, CAST(ts AS DATE) AS date,
-       river_measure_type, {value} AS value, received_at
+       river_measure_type, {value} AS value, received_at, station
 FROM (
   SELECT *, {ts} AS ts,
     CASE WHEN contains(lower(measure_header), 'river water level') THEN 'river_level_m'
