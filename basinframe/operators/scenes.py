@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from basinframe.functions import scene_names as sn
 from basinframe.operators.panel import event_calendar
+from basinframe.operators.sizing import materialize
 
 STAGES = ("pre", "flood", "post")
 ALL_STAGES = ("pre", "flood", "post", "window", "unknown")
@@ -27,19 +28,24 @@ def listed_scenes(scenes: DataFrame) -> DataFrame:
 
 
 def classify_scenes(scenes: DataFrame, events: DataFrame) -> DataFrame:
-    """Each listed scene with its window, stage, event overlap and distances to the event."""
+    """Each listed scene with its window, stage, event overlap and distances to the event.
+
+    The result has one row per scene file and is read by several selections,
+    so it is checkpointed once; the parsed window dates are checkpointed
+    before the stage rules use them, which keeps each generated method small.
+    """
     ev = event_calendar(events).select("state", "year", F.col("start_date").alias("event_start"),
                                        F.col("end_date").alias("event_end"))
     s = listed_scenes(scenes).join(F.broadcast(ev), ["state", "year"], "left")
     start, end = sn.window_dates(F.col("path"), F.col("year"))
-    s = s.withColumns({"win_start": start, "win_end": end})
+    s = materialize(s.withColumns({"win_start": start, "win_end": end}))
     w0, w1, e0, e1 = (F.col(c) for c in ("win_start", "win_end", "event_start", "event_end"))
-    return s.withColumns({
+    return materialize(s.withColumns({
         "stage": sn.scene_stage(F.col("path"), w0, w1, e0, e1),
         "overlap_days": sn.overlap_days(w0, w1, e0, e1),
         "pre_distance": sn.days_from_event(w0, w1, e0, e1, "pre"),
         "post_distance": sn.days_from_event(w0, w1, e0, e1, "post"),
-    })
+    }))
 
 
 def representative_scenes(classified: DataFrame) -> DataFrame:

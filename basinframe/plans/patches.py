@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basinframe.operators import patches, raster, scenes
+from basinframe.operators.sizing import materialize
 from basinframe.sources.tables import read_table
 
 
@@ -61,8 +62,10 @@ def mask_summary(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _tiles(spark: SparkSession, tables: str):
+    # One row per 128-pixel tile, read by the selection windows and joins
+    # below; checkpointing it keeps the pixel aggregate from running again.
     checks, chosen, mask = _mask(spark, tables)
-    tiles = patches.tile_patches(mask, patches.area_grids(checks, chosen))
+    tiles = materialize(patches.tile_patches(mask, patches.area_grids(checks, chosen)))
     return mask, tiles
 
 
@@ -85,5 +88,5 @@ def patch_stats(spark: SparkSession, tables: str) -> DataFrame:
 def patch_graph(spark: SparkSession, tables: str) -> DataFrame:
     """Normalised adjacency of kept patches: 8-neighbour edges plus self-loops with GCN weights."""
     _, tiles = _tiles(spark, tables)
-    nodes = patches.patch_nodes(patches.select_patches(tiles))
+    nodes = materialize(patches.patch_nodes(patches.select_patches(tiles)))
     return patches.normalized_adjacency(patches.grid_edges(nodes), nodes)
