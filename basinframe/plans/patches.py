@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basinframe.operators import patches, raster, scenes
+from basinframe.operators import composites, patches, raster, scenes
 from basinframe.operators.sizing import materialize
 from basinframe.sources.tables import read_table
 
@@ -44,6 +44,16 @@ def scene_inventory(spark: SparkSession, tables: str) -> DataFrame:
     return scenes.scene_inventory(_classified(spark, tables), read_table(spark, tables, "flood_events"))
 
 
+def sar_composite(spark: SparkSession, tables: str) -> DataFrame:
+    """Per stage and pixel, scaled radar channels averaged over the stage's scenes."""
+    return composites.sar_composite(_checks(spark, tables), _classified(spark, tables))
+
+
+def optical_composite(spark: SparkSession, tables: str) -> DataFrame:
+    """Per stage and radar-grid cell, optical reflectance averaged per band, with spectral indices."""
+    return composites.optical_composite(_checks(spark, tables), _classified(spark, tables))
+
+
 def _mask(spark: SparkSession, tables: str):
     checks = _checks(spark, tables)
     chosen = _chosen(spark, tables, checks)
