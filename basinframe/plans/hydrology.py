@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basinframe.operators import hydro
+from basinframe.operators import hydro, sequences
 from basinframe.plans import sql_parts as q
 from basinframe.sources.hydro import rain_readings, river_readings
 from basinframe.sources.tables import read_table, read_text_rows
@@ -36,6 +36,16 @@ def regional_daily(spark: SparkSession, tables: str) -> DataFrame:
     return hydro.regional_daily(rain.rows, river.rows)
 
 
+def hydro_sequence(spark: SparkSession, tables: str) -> DataFrame:
+    """90 daily rain and river figures per state and event year, from 30 days before the event."""
+    return sequences.hydro_sequences(regional_daily(spark, tables), read_table(spark, tables, "flood_events"))
+
+
+def sequence_totals(spark: SparkSession, tables: str) -> DataFrame:
+    """Length, total rain and peak river reading of each event-year sequence."""
+    return sequences.sequence_totals(hydro_sequence(spark, tables))
+
+
 def yearly_numeric_profile(spark: SparkSession, tables: str) -> DataFrame:
     """Per state and year: mean, max, min and sample std of rain and river-level readings."""
     rain = rain_readings(read_text_rows(spark, tables, "rain_reports"), layout="standard")
@@ -143,3 +153,22 @@ SELECT coalesce(rain.state, river.state) AS state, coalesce(rain.year, river.yea
        river_value_mean, river_value_max, river_value_min, river_value_std
 FROM rain FULL OUTER JOIN river ON rain.state = river.state AND rain.year = river.year
 """
+
+HYDRO_SEQUENCE_SQL = f"""
+WITH ev AS (
+  SELECT state, year, arg_max(start_date, event_no) AS start_date FROM flood_events GROUP BY state, year
+), spine AS (
+  SELECT state, year, CAST(step AS INTEGER) AS step,
+         CAST(start_date - INTERVAL 30 DAY + step * INTERVAL 1 DAY AS DATE) AS date
+  FROM ev, range(90) r(step)
+), daily AS ({REGIONAL_DAILY_SQL})
+SELECT s.state, s.year, s.step, s.date,
+       coalesce(d.rain_mean, 0.0) AS rain_mean, coalesce(d.rain_sum, 0.0) AS rain_sum,
+       coalesce(d.river_mean, 0.0) AS river_mean, coalesce(d.river_max, 0.0) AS river_max
+FROM spine s LEFT JOIN daily d ON d.state = s.state AND d.date = s.date
+"""
+
+SEQUENCE_TOTALS_SQL = f"""
+SELECT state, year, count(*) AS days, sum(rain_sum) AS rain_sum_total, max(river_max) AS river_max_peak
+FROM ({HYDRO_SEQUENCE_SQL}) GROUP BY state, year
+"""

@@ -13,6 +13,8 @@ CASES = [
     (h.river_daily, h.RIVER_DAILY_SQL, ["state", "district", "date", "river_measure_type"]),
     (h.regional_daily, h.REGIONAL_DAILY_SQL, ["state", "date"]),
     (h.yearly_numeric_profile, h.YEARLY_NUMERIC_PROFILE_SQL, ["state", "year"]),
+    (h.hydro_sequence, h.HYDRO_SEQUENCE_SQL, ["state", "year", "step"]),
+    (h.sequence_totals, h.SEQUENCE_TOTALS_SQL, ["state", "year"]),
 ]
 
 
