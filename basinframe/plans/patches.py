@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basinframe.operators import composites, patches, raster, scenes
+from basinframe.operators import composites, graph, patches, raster, scenes
 from basinframe.operators.sizing import materialize
+from basinframe.plans import hydrology
 from basinframe.sources.tables import read_table
 
 
@@ -100,3 +101,44 @@ def patch_graph(spark: SparkSession, tables: str) -> DataFrame:
     _, tiles = _tiles(spark, tables)
     nodes = materialize(patches.patch_nodes(patches.select_patches(tiles)))
     return patches.normalized_adjacency(patches.grid_edges(nodes), nodes)
+
+
+def _graph(spark: SparkSession, tables: str):
+    """Kept patches as nodes with their statistics, and the normalised adjacency."""
+    mask, tiles = _tiles(spark, tables)
+    kept = patches.select_patches(tiles)
+    nodes = materialize(patches.patch_nodes(kept))
+    weights = patches.normalized_adjacency(patches.grid_edges(nodes), nodes)
+    stats = patches.patch_stats(mask, kept)
+    seqs = hydrology.hydro_sequence(spark, tables)
+    feats = materialize(graph.node_features(nodes, stats, seqs))
+    return nodes, weights, feats
+
+
+NODE_KEYS = ("node_id", "local_node_id", "year", "row", "col", "grid_row", "grid_col", "sequence_index",
+             "flood_fraction")
+
+
+def graph_nodes(spark: SparkSession, tables: str) -> DataFrame:
+    """Graph nodes with standardised patch statistics, flood-fraction target and sequence index."""
+    _, _, feats = _graph(spark, tables)
+    return graph.standardize(feats, graph.feature_columns(feats, NODE_KEYS))
+
+
+def graph_propagate(spark: SparkSession, tables: str) -> DataFrame:
+    """Two hops of normalised-adjacency propagation of the standardised node features."""
+    _, weights, feats = _graph(spark, tables)
+    cols = graph.feature_columns(feats, NODE_KEYS)
+    return graph.propagate(weights, graph.standardize(feats, cols), cols, hops=2)
+
+
+def graph_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """Per state: nodes, edges, areas, years, node id range and node feature width."""
+    nodes, weights, feats = _graph(spark, tables)
+    return graph.graph_summary(nodes, weights, len(graph.feature_columns(feats, NODE_KEYS)))
+
+
+def graph_check(spark: SparkSession, tables: str) -> DataFrame:
+    """Integrity violations of the patch graph, one count per check."""
+    nodes, weights, _ = _graph(spark, tables)
+    return graph.graph_check(nodes, weights)
