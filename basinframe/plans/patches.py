@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basinframe.operators import composites, graph, patches, raster, scenes
+from basinframe.operators import composites, graph, patch_reports, patches, raster, scenes
 from basinframe.operators.sizing import materialize
 from basinframe.plans import hydrology
 from basinframe.sources.tables import read_table
@@ -80,8 +80,7 @@ def _tiles(spark: SparkSession, tables: str):
     return mask, tiles
 
 
-def tile_patches(spark: SparkSession, tables: str) -> DataFrame:
-    """Every full 128-pixel tile with its flood fraction, whether it is kept, and its chunk position."""
+def _tile_table(spark: SparkSession, tables: str) -> DataFrame:
     _, tiles = _tiles(spark, tables)
     kept = patches.assign_chunks(patches.select_patches(tiles))
     return tiles.join(kept.select(*patches.AREA, "row", "col", "is_empty_kept", "chunk_id", "local_patch"),
@@ -90,6 +89,31 @@ def tile_patches(spark: SparkSession, tables: str) -> DataFrame:
         .fillna(False, subset=["is_empty_kept"])
 
 
+def tile_patches(spark: SparkSession, tables: str) -> DataFrame:
+    """Every full 128-pixel tile with its flood fraction, whether it is kept, and its chunk position."""
+    return _tile_table(spark, tables)
+
+
+def patch_index(spark: SparkSession, tables: str) -> DataFrame:
+    """Kept patches per area and chunk, with the area's candidate and kept tile totals."""
+    return patch_reports.patch_index(_tile_table(spark, tables))
+
+
+def fraction_describe(spark: SparkSession, tables: str) -> DataFrame:
+    """Distribution of kept patches' flood fraction per state and year, quartiles exact."""
+    return patch_reports.fraction_describe(_tile_table(spark, tables).filter("kept"))
+
+
+def most_flooded(spark: SparkSession, tables: str) -> DataFrame:
+    """The 16 kept patches with the most flooded pixels."""
+    return patch_reports.most_flooded(_tile_table(spark, tables).filter("kept"))
+
+
+def sampled_positive_rate(spark: SparkSession, tables: str) -> DataFrame:
+    """Flood share estimated from up to 50 evenly spaced patches of each chunk, per year and state."""
+    return patch_reports.sampled_positive_rate(_tile_table(spark, tables).filter("kept"))
+
+
 def patch_stats(spark: SparkSession, tables: str) -> DataFrame:
     """Per kept patch and channel: mean, population std, min and max of radar layers and mask."""
     mask, tiles = _tiles(spark, tables)
