@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from basinframe.operators.sizing import attach
+
 DEFAULT_SEED = 42
 HASH_BUCKET_BITS = 12
 
@@ -83,10 +85,52 @@ def temporal_split(df: DataFrame, target: str, first_year: int = 2019, last_year
 
 def group_split(df: DataFrame, groups: list[str], test_fraction: float = 0.2,
                 seed: int = DEFAULT_SEED) -> DataFrame:
-    """Hold out a seeded ``ceil(test_fraction * groups)`` of whole groups as ``test``."""
-    distinct = df.select(*groups).distinct().withColumn("_h", seeded_hash(groups, seed))
+    """Hold out a seeded ``ceil(test_fraction * groups)`` of whole groups as ``test``.
+
+    The test groups are those with the smallest seeded hashes, drawn with
+    :func:`stratified_limit` over the distinct groups as a single class, so
+    no task ever ranks all groups.
+    """
+    distinct = df.select(*groups).distinct()
     n_groups = distinct.count()
     n_test = -(-int(round(test_fraction * n_groups * 1e9)) // int(1e9)) if n_groups else 0
-    ranked = distinct.withColumn("_r", F.row_number().over(Window.orderBy("_h", *groups)))
-    tags = ranked.select(*groups, F.when(F.col("_r") <= n_test, "test").otherwise("train").alias("split"))
-    return df.join(F.broadcast(tags), groups)
+    if n_test == 0:
+        return df.withColumn("split", F.lit("train"))
+    picked = stratified_limit(distinct.withColumn("_one", F.lit(0)), "_one", n_test, groups, seed)
+    tags = picked.select(*groups, F.lit("test").alias("split"))
+    out = attach(df, tags, groups, "left")
+    return out.withColumn("split", F.coalesce(F.col("split"), F.lit("train")))
+
+
+def random_split(df: DataFrame, keys: list[str], test_fraction: float = 0.2,
+                 seed: int = DEFAULT_SEED) -> DataFrame:
+    """Seeded row split: ``ceil(test_fraction * rows)`` rows tagged ``test``; ``keys`` identify a row."""
+    return group_split(df, keys, test_fraction, seed)
+
+
+def year_holdout(df: DataFrame, target: str, val_years: list[int],
+                 require_both_classes: bool = False) -> DataFrame:
+    """``val`` for the listed years, ``train`` for the others.
+
+    When the listed years hold no rows (or, with ``require_both_classes``,
+    either side lacks a class) the last year present is held out instead.
+    """
+    def classes(split_col):
+        row = (df.withColumn("_s", split_col)
+               .groupBy("_s").agg(F.count_distinct(target).alias("k")).collect())
+        return {r["_s"]: r["k"] for r in row}
+
+    split = F.when(F.col("year").isin(*val_years), "val").otherwise("train")
+    k = classes(split)
+    bad = "val" not in k or (require_both_classes and (k.get("val", 0) < 2 or k.get("train", 0) < 2))
+    if bad:
+        last = df.agg(F.max("year")).first()[0]
+        split = F.when(F.col("year") == F.lit(last), "val").otherwise("train")
+    return df.withColumn("split", split)
+
+
+def region_holdout(df: DataFrame, train_states: list[str], val_states: list[str]) -> DataFrame:
+    """Train on some states and validate on others; rows of unlisted states are left out."""
+    split = (F.when(F.col("state").isin(*val_states), "val")
+              .when(F.col("state").isin(*train_states), "train"))
+    return df.withColumn("split", split).filter(F.col("split").isNotNull())

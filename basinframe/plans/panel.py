@@ -4,9 +4,10 @@ event-phase figures."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basinframe.operators import events as ev
-from basinframe.operators import hydro, panel, summary
+from basinframe.operators import hydro, panel, splits, summary
 from basinframe.plans.hydrology import (RAIN_STANDARD_ROWS_SQL, RAINFALL_DAILY_SQL, RIVER_DAILY_SQL,
                                         RIVER_ROWS_SQL)
 from basinframe.sources.hydro import rain_readings, river_readings
@@ -60,6 +61,14 @@ def class_balance(spark: SparkSession, tables: str) -> DataFrame:
     return summary.class_balance(_panel(spark, tables))
 
 
+def split_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """Rows, flood rows and flood rate of the temporal train/test split, rolled up by split, state and year."""
+    split = splits.temporal_split(_panel(spark, tables), "is_flood_event")
+    return split.rollup("split", "state", "year").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("is_flood_event").cast("bigint").alias("flood_rows"),
+        F.avg(F.col("is_flood_event").cast("double")).alias("flood_rate"))
+
+
 def rain_event_features(spark: SparkSession, tables: str) -> DataFrame:
     """Rain before, during and after each state's flood event, per event year."""
     rain = rain_readings(read_text_rows(spark, tables, "rain_reports"), layout="standard").rows
@@ -245,3 +254,17 @@ SELECT e.state, e.event_year AS year,
 FROM (SELECT DISTINCT state, event_year FROM e) e
 LEFT JOIN f USING (state, event_year) LEFT JOIN ss USING (state, event_year) LEFT JOIN n USING (state)
 """
+
+SPLIT_SUMMARY_SQL = f"""
+WITH d AS (SELECT * FROM ({BUILD_DATASET_SQL}) WHERE year BETWEEN 2019 AND 2023),
+probe AS (SELECT count(DISTINCT is_flood_event) AS k FROM d WHERE year = 2023),
+s AS (
+  SELECT d.*, CASE WHEN (SELECT k FROM probe) < 2
+                   THEN CASE WHEN year <= 2021 THEN 'train' ELSE 'test' END
+                   ELSE CASE WHEN year < 2023 THEN 'train' WHEN year = 2023 THEN 'test' END END AS split
+  FROM d
+)
+SELECT split, state, year, count(*) AS rows, CAST(sum(is_flood_event) AS BIGINT) AS flood_rows,
+       avg(CAST(is_flood_event AS DOUBLE)) AS flood_rate
+FROM s WHERE split IS NOT NULL GROUP BY ROLLUP (split, state, year)
+"""

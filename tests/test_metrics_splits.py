@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from basinframe.operators import metrics, splits
 
 
@@ -82,3 +84,42 @@ def test_group_split_keeps_groups_whole(spark):
     sides = {(r.g, r.split) for r in out.select("g", "split").distinct().collect()}
     assert len(sides) == 10
     assert sum(1 for _, s in sides if s == "test") == 2
+
+
+def test_random_split_holds_out_exactly_the_ceiling_and_is_seeded(spark):
+    df = spark.range(0, 1003).withColumnRenamed("id", "k")
+    a = splits.random_split(df, ["k"], 0.2, seed=5)
+    b = splits.random_split(df, ["k"], 0.2, seed=5)
+    c = splits.random_split(df, ["k"], 0.2, seed=6)
+    test_a = {r.k for r in a.filter("split = 'test'").collect()}
+    assert len(test_a) == 201 and a.count() == 1003
+    assert test_a == {r.k for r in b.filter("split = 'test'").collect()}
+    assert test_a != {r.k for r in c.filter("split = 'test'").collect()}
+
+
+def test_group_split_holds_out_whole_groups_with_a_hot_group(spark):
+    # One made-up group holds a third of all rows.
+    rows = [(i, "hot" if i % 3 == 0 else f"g{i % 40}") for i in range(3000)]
+    df = spark.createDataFrame(rows, "id int, g string")
+    out = splits.group_split(df, ["g"], 0.25)
+    per_group = out.groupBy("g").agg(F.countDistinct("split").alias("k")).collect()
+    assert all(r.k == 1 for r in per_group)
+    n_groups = df.select("g").distinct().count()
+    assert out.filter("split = 'test'").select("g").distinct().count() == -(-n_groups // 4)
+    assert out.count() == 3000
+
+
+def test_year_holdout_falls_back_to_last_year(spark):
+    df = spark.createDataFrame([(2019, 0), (2019, 1), (2020, 0), (2021, 1), (2021, 0)], "year int, y int")
+    got = {r.year: r.split for r in splits.year_holdout(df, "y", [2020]).collect()}
+    assert got == {2019: "train", 2020: "val", 2021: "train"}
+    strict = {r.year: r.split for r in splits.year_holdout(df, "y", [2020], require_both_classes=True).collect()}
+    assert strict == {2019: "train", 2020: "train", 2021: "val"}
+    missing = {r.year: r.split for r in splits.year_holdout(df, "y", [2030]).collect()}
+    assert missing == {2019: "train", 2020: "train", 2021: "val"}
+
+
+def test_region_holdout_drops_unlisted_states(spark):
+    df = spark.createDataFrame([("Kerala",), ("Assam",), ("Odisha",)], "state string")
+    got = {r.state: r.split for r in splits.region_holdout(df, ["Kerala"], ["Assam"]).collect()}
+    assert got == {"Kerala": "train", "Assam": "val"}

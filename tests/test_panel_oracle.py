@@ -16,6 +16,7 @@ CASES = [
     (p.daily_timeline, p.DAILY_TIMELINE_SQL, ["state", "date"]),
     (p.correlation_matrix, p.CORRELATION_MATRIX_SQL, ["column_a", "column_b"]),
     (p.class_balance, p.CLASS_BALANCE_SQL, ["label"]),
+    (p.split_summary, p.SPLIT_SUMMARY_SQL, ["split", "state", "year"]),
     (p.rain_event_features, p.RAIN_EVENT_FEATURES_SQL, ["state", "year"]),
     (p.river_event_features, p.RIVER_EVENT_FEATURES_SQL, ["state", "year"]),
 ]
