@@ -30,3 +30,8 @@ def train_models(spark: SparkSession, tables: str) -> DataFrame:
 def feature_importance(spark: SparkSession, tables: str) -> DataFrame:
     """Top 40 features per model by importance, with their share of the total."""
     return models.top_importance(training_run(spark, tables).importance)
+
+
+def sliced_metrics(spark: SparkSession, tables: str) -> DataFrame:
+    """Test-year figures per model for the whole test set and for each state."""
+    return models.sliced_metrics(training_run(spark, tables).predictions)
