@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basinframe.operators import composites, graph, patch_reports, patches, raster, scenes
+from basinframe.operators import align, composites, graph, patch_reports, patches, raster, scenes
+from basinframe.operators.sizing import attach
 from basinframe.operators.sizing import materialize
 from basinframe.plans import hydrology
 from basinframe.sources.tables import read_table
@@ -166,3 +167,28 @@ def graph_check(spark: SparkSession, tables: str) -> DataFrame:
     """Integrity violations of the patch graph, one count per check."""
     nodes, weights, _ = _graph(spark, tables)
     return graph.graph_check(nodes, weights)
+
+
+def _aligned(spark: SparkSession, tables: str) -> DataFrame:
+    checks = _checks(spark, tables)
+    classified = _classified(spark, tables)
+    chosen = _chosen(spark, tables, checks)
+    dem = attach(raster.dem_normalize(checks), checks.table.select("scene_id", *patches.AREA), ["scene_id"])
+    return align.align_layers(composites.sar_composite(checks, classified),
+                              composites.optical_composite(checks, classified),
+                              dem.drop("scene_id"), patches.flood_mask(checks, chosen))
+
+
+def align_layers(spark: SparkSession, tables: str) -> DataFrame:
+    """Per area pixel: radar and optical stage composites, elevation and flood mask side by side."""
+    return _aligned(spark, tables)
+
+
+def raster_overview(spark: SparkSession, tables: str) -> DataFrame:
+    """Every 12th row and column of pre and flood VH, their change, mask, flood NDWI and elevation."""
+    return align.raster_overview(_aligned(spark, tables))
+
+
+def mask_agreement(spark: SparkSession, tables: str) -> DataFrame:
+    """Per area: Dice, IoU and pixel accuracy of the radar flood mask against optical open water."""
+    return align.mask_agreement(_aligned(spark, tables))
