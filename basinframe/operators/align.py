@@ -81,3 +81,50 @@ def mask_agreement(aligned: DataFrame, water_limit: float = WATER_INDEX_LIMIT,
         .alias("dice"),
         ((F.col("both") + iou_smooth) / (F.col("either") + iou_smooth)).alias("iou"),
         (F.col("agree") / F.col("pixels")).alias("pixel_accuracy"))
+
+
+FLOOD_LABEL_FRACTION = 0.01
+
+
+def threshold_label(fraction, threshold: float = FLOOD_LABEL_FRACTION):
+    """1 when the flood fraction reaches ``threshold``, else 0."""
+    return (fraction >= F.lit(threshold)).cast("int")
+
+
+def sanitize(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Missing, NaN and infinite values of ``cols`` become 0."""
+    def clean(c):
+        v = F.col(c)
+        return F.when(v.isNull() | F.isnan(v) | (F.abs(v) == F.lit(float("inf"))), F.lit(0.0)).otherwise(v).alias(c)
+    return df.select(*[clean(c) if c in cols else F.col(c) for c in df.columns])
+
+
+def hydro_attach(patches: DataFrame, rain_year: DataFrame, river_year: DataFrame,
+                 keys: tuple[str, ...] = ("state", "year")) -> DataFrame:
+    """Yearly rain and river figures (full outer join of the two) attached to each patch; gaps 0."""
+    k = list(keys)
+    hydro = rain_year.join(river_year, k, "full")
+    cols = [c for c in hydro.columns if c not in k]
+    out = attach(patches, hydro, k, "left")
+    return sanitize(out, [c for c in cols if dict(out.dtypes)[c] in ("double", "float", "int", "bigint")])
+
+
+def patch_features(aligned: DataFrame, kept: DataFrame, size: int = 128,
+                   threshold: float = FLOOD_LABEL_FRACTION) -> DataFrame:
+    """Per kept patch: mean, population std, min and max of every aligned layer, and the flood label.
+
+    ``kept`` holds ``(state, year, area, row, col, flood_fraction)`` of the
+    kept tiles; pixels meet it by a semi-join on their tile origin.
+    """
+    layers = [c for c in aligned.columns if c not in KEY]
+    t = aligned.withColumns({"row": (F.floor(F.col("y") / size) * size).cast("int"),
+                             "col": (F.floor(F.col("x") / size) * size).cast("int")})
+    t = attach(t, kept.select(*AREA, "row", "col"), AREA + ["row", "col"], "left_semi")
+    aggs = []
+    for c in layers:
+        aggs += [F.avg(c).alias(f"{c}_mean"), F.stddev_pop(c).alias(f"{c}_std"),
+                 F.min(c).alias(f"{c}_min"), F.max(c).alias(f"{c}_max")]
+    stats = t.groupBy(*AREA, "row", "col").agg(*aggs)
+    base = kept.select(*AREA, "row", "col", "flood_fraction",
+                       threshold_label(F.col("flood_fraction"), threshold).alias("is_flood"))
+    return base.join(stats, AREA + ["row", "col"], "left")

@@ -192,3 +192,13 @@ def raster_overview(spark: SparkSession, tables: str) -> DataFrame:
 def mask_agreement(spark: SparkSession, tables: str) -> DataFrame:
     """Per area: Dice, IoU and pixel accuracy of the radar flood mask against optical open water."""
     return align.mask_agreement(_aligned(spark, tables))
+
+
+def patch_features(spark: SparkSession, tables: str) -> DataFrame:
+    """Per kept patch: statistics of every aligned layer, flood label and the year's rain and river figures."""
+    from basinframe.plans import panel as panel_plans
+    kept = _tile_table(spark, tables).filter("kept")
+    feats = align.patch_features(_aligned(spark, tables), kept)
+    rain = panel_plans.rain_event_features(spark, tables)
+    river = panel_plans.river_event_features(spark, tables)
+    return align.hydro_attach(feats, rain, river)

@@ -46,3 +46,13 @@ def test_overview_keeps_every_nth_cell(spark):
     aligned = align.align_layers(*_tables(spark))
     got = {(r.y, r.x) for r in align.raster_overview(aligned, stride=2).collect()}
     assert got == {(0, 0)}
+
+
+def test_hydro_attach_full_then_left_with_zero_gaps(spark):
+    kept = spark.createDataFrame([("S", 2019, 0.5), ("S", 2020, 0.005), ("T", 2019, 0.02)],
+                                 "state string, year int, flood_fraction double")
+    rain = spark.createDataFrame([("S", 2019, 10.0), ("T", 2019, float("nan"))], "state string, year int, rain double")
+    river = spark.createDataFrame([("S", 2020, 2.0), ("U", 2019, 3.0)], "state string, year int, river double")
+    out = align.hydro_attach(kept.withColumn("is_flood", align.threshold_label(kept.flood_fraction)), rain, river)
+    got = {(r.state, r.year): (r.rain, r.river, r.is_flood) for r in out.collect()}
+    assert got == {("S", 2019): (10.0, 0.0, 1), ("S", 2020): (0.0, 2.0, 0), ("T", 2019): (0.0, 0.0, 1)}
