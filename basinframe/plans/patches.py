@@ -36,7 +36,7 @@ def _classified(spark: SparkSession, tables: str) -> DataFrame:
     return _scene_inputs(spark, tables)[1]
 
 
-def _checks(spark: SparkSession, tables: str) -> raster.SceneChecks:
+def _scene_checks(spark: SparkSession, tables: str) -> raster.SceneChecks:
     return _scene_inputs(spark, tables)[0]
 
 
@@ -68,16 +68,16 @@ def scene_inventory(spark: SparkSession, tables: str) -> DataFrame:
 
 def sar_composite(spark: SparkSession, tables: str) -> DataFrame:
     """Per stage and pixel, scaled radar channels averaged over the stage's scenes."""
-    return composites.sar_composite(_checks(spark, tables), _classified(spark, tables))
+    return composites.sar_composite(_scene_checks(spark, tables), _classified(spark, tables))
 
 
 def optical_composite(spark: SparkSession, tables: str) -> DataFrame:
     """Per stage and radar-grid cell, optical reflectance averaged per band, with spectral indices."""
-    return composites.optical_composite(_checks(spark, tables), _classified(spark, tables))
+    return composites.optical_composite(_scene_checks(spark, tables), _classified(spark, tables))
 
 
 def _mask(spark: SparkSession, tables: str):
-    checks = _checks(spark, tables)
+    checks = _scene_checks(spark, tables)
     chosen = _chosen(spark, tables)
     return checks, chosen, patches.flood_mask(checks, chosen)
 
@@ -190,7 +190,7 @@ def graph_check(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _aligned(spark: SparkSession, tables: str) -> DataFrame:
-    checks = _checks(spark, tables)
+    checks = _scene_checks(spark, tables)
     classified = _classified(spark, tables)
     chosen = _chosen(spark, tables)
     dem = attach(raster.dem_normalize(checks), checks.table.select("scene_id", *patches.AREA), ["scene_id"])

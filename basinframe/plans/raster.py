@@ -9,14 +9,14 @@ from basinframe.operators import raster
 from basinframe.sources.tables import read_table
 
 
-def _checks(spark: SparkSession, tables: str) -> raster.SceneChecks:
+def _scene_checks(spark: SparkSession, tables: str) -> raster.SceneChecks:
     return raster.SceneChecks(read_table(spark, tables, "scenes"),
                               read_table(spark, tables, "scene_pixels"))
 
 
 def scene_validation(spark: SparkSession, tables: str) -> DataFrame:
     """Every catalogued scene with its band count, pixel count and status."""
-    return _checks(spark, tables).validation()
+    return _scene_checks(spark, tables).validation()
 
 
 def band_profile(spark: SparkSession, tables: str) -> DataFrame:
@@ -31,32 +31,32 @@ def valid_windows(spark: SparkSession, tables: str) -> DataFrame:
 
 def valid_coverage(spark: SparkSession, tables: str) -> DataFrame:
     """Exact valid-data share of every ok scene."""
-    return raster.valid_coverage(_checks(spark, tables))
+    return raster.valid_coverage(_scene_checks(spark, tables))
 
 
 def valid_coverage_preview(spark: SparkSession, tables: str) -> DataFrame:
     """Valid-data share of every ok scene estimated on a preview grid."""
-    return raster.valid_coverage_preview(_checks(spark, tables))
+    return raster.valid_coverage_preview(_scene_checks(spark, tables))
 
 
 def sar_features(spark: SparkSession, tables: str) -> DataFrame:
     """Scaled VV, VH, their difference and sum for every pixel of ok radar scenes."""
-    return raster.sar_features(_checks(spark, tables))
+    return raster.sar_features(_scene_checks(spark, tables))
 
 
 def optical_reflectance(spark: SparkSession, tables: str) -> DataFrame:
     """Optical reflectance and NDVI, NDWI, MNDWI, NDBI for every pixel of ok optical scenes."""
-    return raster.optical_reflectance(_checks(spark, tables))
+    return raster.optical_reflectance(_scene_checks(spark, tables))
 
 
 def regrid_optical(spark: SparkSession, tables: str) -> DataFrame:
     """Optical scenes resampled bilinearly onto their area's reference radar grid."""
-    return raster.regrid_optical(_checks(spark, tables))
+    return raster.regrid_optical(_scene_checks(spark, tables))
 
 
 def dem_normalize(spark: SparkSession, tables: str) -> DataFrame:
     """Elevation on the reference radar grid, clipped and scaled to [0, 1]."""
-    return raster.dem_normalize(_checks(spark, tables))
+    return raster.dem_normalize(_scene_checks(spark, tables))
 
 
 # DuckDB restatements.  Lists are 1-based in DuckDB.
