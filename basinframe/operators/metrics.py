@@ -123,3 +123,30 @@ def ranking_metrics(df: DataFrame, label: str = "label", score: str = "score",
         *by,
         F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("auc_num") / (F.col("P") * F.col("N"))).alias("roc_auc"),
         F.when(F.col("P") > 0, F.col("ap_num") / F.col("P")).alias("average_precision"))
+
+
+def regression_metrics(df: DataFrame, label: str = "label", prediction: str = "prediction",
+                       by: list[str] | None = None, threshold: float = 0.10) -> DataFrame:
+    """MAE, RMSE and Pearson r per group, and binary figures with both sides cut at ``threshold``.
+
+    ``pearson_r`` is null when the target or the prediction is constant.
+    Binary figures treat ``value >= threshold`` as positive; a ratio with a
+    zero denominator is 0.
+    """
+    by = by or []
+    y, p = F.col(label).cast("double"), F.col(prediction).cast("double")
+    yb, pb = y >= F.lit(threshold), p >= F.lit(threshold)
+    agg = df.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("rows"), F.avg(F.abs(y - p)).alias("mae"),
+        F.sqrt(F.avg((y - p) * (y - p))).alias("rmse"),
+        F.covar_pop(y, p).alias("cov"), F.stddev_pop(y).alias("sy"), F.stddev_pop(p).alias("sp"),
+        F.count_if(yb & pb).alias("tp"), F.count_if(~yb & pb).alias("fp"),
+        F.count_if(yb & ~pb).alias("fn"), F.count_if(yb == pb).alias("agree"))
+    precision = _div(F.col("tp"), F.col("tp") + F.col("fp"))
+    recall = _div(F.col("tp"), F.col("tp") + F.col("fn"))
+    return agg.select(
+        *by, "rows", "mae", "rmse",
+        F.when((F.col("sy") > 0) & (F.col("sp") > 0),
+               F.try_divide(F.col("cov"), F.col("sy") * F.col("sp"))).alias("pearson_r"),
+        (F.col("agree") / F.col("rows")).alias("accuracy"), precision.alias("precision"),
+        recall.alias("recall"), _div(2 * precision * recall, precision + recall).alias("f1"))

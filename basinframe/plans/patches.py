@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basinframe.operators import align, composites, graph, patch_reports, patches, raster, scenes
+from basinframe.operators import align, composites, graph, metrics, patch_reports, patches, raster, scenes
 from basinframe.operators.sizing import attach
 from basinframe.operators.sizing import materialize
 from basinframe.plans import hydrology
@@ -222,3 +222,17 @@ def patch_features(spark: SparkSession, tables: str) -> DataFrame:
     rain = panel_plans.rain_event_features(spark, tables)
     river = panel_plans.river_event_features(spark, tables)
     return align.hydro_attach(feats, rain, river)
+
+
+def neighbor_baseline(spark: SparkSession, tables: str) -> DataFrame:
+    """Per state: how well the mean flood fraction of a patch's eight neighbours predicts its own.
+
+    Patches without a kept neighbour are predicted 0.
+    """
+    _, tiles = _tiles(spark, tables)
+    nodes = materialize(patches.patch_nodes(patches.select_patches(tiles)))
+    pred = patches.neighbor_mean(patches.grid_edges(nodes), nodes.select("node_id", "flood_fraction"),
+                                 ["flood_fraction"])
+    pairs = nodes.select("node_id", "state", F.col("flood_fraction").alias("label")).join(
+        pred.select("node_id", F.col("flood_fraction_neighbor_mean").alias("prediction")), "node_id")
+    return metrics.regression_metrics(pairs, by=["state"])

@@ -123,3 +123,21 @@ def test_region_holdout_drops_unlisted_states(spark):
     df = spark.createDataFrame([("Kerala",), ("Assam",), ("Odisha",)], "state string")
     got = {r.state: r.split for r in splits.region_holdout(df, ["Kerala"], ["Assam"]).collect()}
     assert got == {"Kerala": "train", "Assam": "val"}
+
+
+def test_regression_metrics_match_numpy_and_null_r_for_constant_target(spark):
+    import numpy as np
+    rnd = random.Random(11)
+    rows = [("a", rnd.random(), rnd.random()) for _ in range(50)] + [("c", 0.3, rnd.random()) for _ in range(5)]
+    df = spark.createDataFrame(rows, "g string, label double, prediction double")
+    got = {r.g: r for r in metrics.regression_metrics(df, by=["g"]).collect()}
+    y = np.array([r[1] for r in rows if r[0] == "a"])
+    p = np.array([r[2] for r in rows if r[0] == "a"])
+    a = got["a"]
+    assert np.isclose(a.mae, np.abs(y - p).mean()) and np.isclose(a.rmse, np.sqrt(((y - p) ** 2).mean()))
+    assert np.isclose(a.pearson_r, np.corrcoef(y, p)[0, 1])
+    yb, pb = y >= 0.1, p >= 0.1
+    tp, fp, fn = (yb & pb).sum(), (~yb & pb).sum(), (yb & ~pb).sum()
+    assert np.isclose(a.accuracy, (yb == pb).mean())
+    assert np.isclose(a.precision, tp / (tp + fp)) and np.isclose(a.recall, tp / (tp + fn))
+    assert got["c"].pearson_r is None and got["c"].rows == 5
