@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -14,6 +16,7 @@ JOB_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -33,27 +36,41 @@ def build_session(master: str | None = None, app_name: str = "basinframe",
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
+    share_package(spark)
     ensure_checkpoint_dir(spark)
     return spark
 
 
+def share_package(spark: SparkSession) -> None:
+    """Let Python workers import this package from the folder that the driver loaded it from.
+
+    Workers of a cluster where the package is installed ignore the extra folder.
+    """
+    folder = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    environment = spark.sparkContext.environment
+    known = environment.get("PYTHONPATH", "").split(os.pathsep)
+    if folder not in known:
+        environment["PYTHONPATH"] = os.pathsep.join(filter(None, [*known, folder]))
+
+
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     """Return the cluster's checkpoint folder, setting one only when none is named.
 
     On a cluster ``spark.checkpoint.dir`` points at shared storage and is used
-    as is.  Only when it is unset (a laptop or a test) is ``fallback`` (or a
-    fresh folder under the system temporary directory) used.
+    as is.  Only when it is unset is ``fallback`` used.  A session on one
+    machine needs neither and takes a fresh local folder; any other would lose
+    files that its executors cannot share, so it must name a folder.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if current:
         spark.sparkContext.setCheckpointDir(current)
         return current
-    if fallback is None:
-        import tempfile
-        fallback = tempfile.mkdtemp(prefix="basinframe-ckpt-")
     existing = spark.sparkContext.getCheckpointDir()
-    if existing:
+    if fallback is None and existing:
         return existing
-    os.makedirs(fallback, exist_ok=True)
+    if fallback is None:
+        if not re.match(r"local(\[[^-]*\])?$", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        fallback = tempfile.mkdtemp(prefix="basinframe-ckpt-")
     spark.sparkContext.setCheckpointDir(fallback)
-    return fallback
+    return spark.sparkContext.getCheckpointDir()
