@@ -21,7 +21,7 @@ from basinframe.llm.storage import stored
 # Queries that one task compares at a time, and rows of the sample that sets the neighbour distance.
 QUERY_BLOCK, SAMPLE = 16_384, 2_000
 REACH = 2
-_cdf = np.vectorize(lambda x: 0.5 * (1 + erf(x / sqrt(2))))
+_cdf = np.vectorize(lambda x: 0.5 * (1 + erf(x / sqrt(2))), otypes=[float])
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
