@@ -111,12 +111,12 @@ def hydro_attach(patches: DataFrame, rain_year: DataFrame, river_year: DataFrame
 
 def patch_features(aligned: DataFrame, kept: DataFrame, size: int = 128,
                    threshold: float = FLOOD_LABEL_FRACTION) -> DataFrame:
-    """Per kept patch: mean, population std, min and max of every aligned layer, and the flood label.
+    """Per kept patch: mean, population std, min and max of every aligned layer but the mask, and the flood label.
 
     ``kept`` holds ``(state, year, area, row, col, flood_fraction)`` of the
     kept tiles; pixels meet it by a semi-join on their tile origin.
     """
-    layers = [c for c in aligned.columns if c not in KEY]
+    layers = [c for c in aligned.columns if c not in (*KEY, "mask")]
     t = aligned.withColumns({"row": (F.floor(F.col("y") / size) * size).cast("int"),
                              "col": (F.floor(F.col("x") / size) * size).cast("int")})
     t = attach(t, kept.select(*AREA, "row", "col"), AREA + ["row", "col"], "left_semi")

@@ -24,8 +24,11 @@ def sequence_index(sequences: DataFrame) -> DataFrame:
 
 
 def node_features(nodes: DataFrame, stats: DataFrame, sequences: DataFrame) -> DataFrame:
-    """Nodes with their patch statistics and the index of their year's sequence (-1 when none)."""
-    keyed = nodes.join(stats, AREA + ["row", "col"], "left")
+    """Nodes with their patch statistics and the index of their year's sequence (-1 when none).
+
+    Statistics of the flood mask are left out: they hold the flood fraction, the target.
+    """
+    keyed = nodes.join(stats.drop(*[c for c in stats.columns if c.startswith("mask_")]), AREA + ["row", "col"], "left")
     linked = attach(keyed, sequence_index(sequences), ["state", "year"], "left")
     return linked.fillna(-1, subset=["sequence_index"])
 

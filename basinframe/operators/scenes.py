@@ -40,11 +40,12 @@ def classify_scenes(scenes: DataFrame, events: DataFrame) -> DataFrame:
     start, end = sn.window_dates(F.col("path"), F.col("year"))
     s = materialize(s.withColumns({"win_start": start, "win_end": end}))
     w0, w1, e0, e1 = (F.col(c) for c in ("win_start", "win_end", "event_start", "event_end"))
+    before, after = sn.event_gaps(w0, w1, e0, e1)
     return materialize(s.withColumns({
         "stage": sn.scene_stage(F.col("path"), w0, w1, e0, e1),
         "overlap_days": sn.overlap_days(w0, w1, e0, e1),
-        "pre_distance": sn.days_from_event(w0, w1, e0, e1, "pre"),
-        "post_distance": sn.days_from_event(w0, w1, e0, e1, "post"),
+        "pre_distance": sn.gap_distance(before),
+        "post_distance": sn.gap_distance(after),
     }))
 
 

@@ -23,17 +23,16 @@ def seeded_hash(keys: list[str], seed: int = DEFAULT_SEED):
 
 
 def class_quotas(counts: dict, max_rows: int) -> dict:
-    """Proportional quotas rounded half to even, at least 1, adjusted to total ``max_rows``."""
+    """Largest-remainder shares of ``max_rows``; a class too rare for a whole row gets one."""
     total = sum(counts.values())
-    order = sorted(counts, key=lambda c: (-counts[c], str(c)))
-    quota = {c: max(1, round(counts[c] / total * max_rows)) for c in order}
-    while sum(quota.values()) > max_rows:
-        largest = max(order, key=lambda c: quota[c])
-        quota[largest] -= 1
-    while sum(quota.values()) < max_rows:
-        smallest = min(order, key=lambda c: quota[c])
-        quota[smallest] += 1
-    return quota
+    common = {c: n for c, n in counts.items() if n * max_rows >= total}
+    if len(common) < len(counts):
+        rare = dict.fromkeys(counts.keys() - common.keys(), 1)
+        return rare | class_quotas(common, max_rows - len(rare))
+    shares = {c: divmod(n * max_rows, total) for c, n in counts.items()}
+    spare = max_rows - sum(whole for whole, _ in shares.values())
+    rounded_up = sorted(shares, key=lambda c: (-shares[c][1], str(c)))[:max(spare, 0)]
+    return {c: whole + (c in rounded_up) for c, (whole, _) in shares.items()}
 
 
 def stratified_limit(df: DataFrame, target: str, max_rows: int, keys: list[str],

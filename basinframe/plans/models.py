@@ -12,14 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from basinframe.operators import models
 from basinframe.plans.panel import build_dataset
 
-_RUNS: dict[tuple[str, str], models.TrainingResult] = {}
-
 
 def training_run(spark: SparkSession, tables: str) -> models.TrainingResult:
-    key = (spark.sparkContext.applicationId, tables)
-    if key not in _RUNS:
-        _RUNS[key] = models.train_flood_models(build_dataset(spark, tables))
-    return _RUNS[key]
+    return models.train_flood_models(build_dataset(spark, tables))
 
 
 def train_models(spark: SparkSession, tables: str) -> DataFrame:

@@ -12,36 +12,19 @@ from basinframe.plans import hydrology
 from basinframe.sources.tables import read_table
 
 
-_SCENES: dict[tuple[str, str], tuple[raster.SceneChecks, DataFrame, DataFrame]] = {}
-
-
-def _scene_inputs(spark: SparkSession, tables: str) -> tuple[raster.SceneChecks, DataFrame, DataFrame]:
-    """Scene checks, classified catalogue and chosen scenes, built once per session and tables folder.
-
-    All three are checkpointed tables with one row per scene file, so keeping
-    them for the session is cheap and spares later jobs the pixel scan
-    behind the checks.
-    """
-    key = (spark.sparkContext.applicationId, tables)
-    if key not in _SCENES:
-        checks = raster.SceneChecks(read_table(spark, tables, "scenes"), read_table(spark, tables, "scene_pixels"))
-        classified = scenes.classify_scenes(read_table(spark, tables, "scenes"),
-                                            read_table(spark, tables, "flood_events"))
-        chosen = materialize(scenes.best_coverage_scenes(classified, raster.valid_coverage(checks)))
-        _SCENES[key] = (checks, classified, chosen)
-    return _SCENES[key]
-
-
 def _classified(spark: SparkSession, tables: str) -> DataFrame:
-    return _scene_inputs(spark, tables)[1]
+    return scenes.classify_scenes(read_table(spark, tables, "scenes"), read_table(spark, tables, "flood_events"))
 
 
 def _scene_checks(spark: SparkSession, tables: str) -> raster.SceneChecks:
-    return _scene_inputs(spark, tables)[0]
+    return raster.SceneChecks(read_table(spark, tables, "scenes"), read_table(spark, tables, "scene_pixels"))
 
 
-def _chosen(spark: SparkSession, tables: str) -> DataFrame:
-    return _scene_inputs(spark, tables)[2]
+def _scene_inputs(spark: SparkSession, tables: str) -> tuple[raster.SceneChecks, DataFrame, DataFrame]:
+    """Scene checks, classified catalogue and chosen scenes, each with one row per scene file at most."""
+    checks, classified = _scene_checks(spark, tables), _classified(spark, tables)
+    chosen = materialize(scenes.best_coverage_scenes(classified, raster.valid_coverage(checks)))
+    return checks, classified, chosen
 
 
 def scene_stages(spark: SparkSession, tables: str) -> DataFrame:
@@ -58,7 +41,7 @@ def representative_scene(spark: SparkSession, tables: str) -> DataFrame:
 
 def best_coverage_scene(spark: SparkSession, tables: str) -> DataFrame:
     """Best-covered scene per area, sensor and stage, falling back to the representative scene."""
-    return _chosen(spark, tables)
+    return _scene_inputs(spark, tables)[2]
 
 
 def scene_inventory(spark: SparkSession, tables: str) -> DataFrame:
@@ -77,8 +60,7 @@ def optical_composite(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _mask(spark: SparkSession, tables: str):
-    checks = _scene_checks(spark, tables)
-    chosen = _chosen(spark, tables)
+    checks, _, chosen = _scene_inputs(spark, tables)
     return checks, chosen, patches.flood_mask(checks, chosen)
 
 
@@ -190,9 +172,7 @@ def graph_check(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _aligned(spark: SparkSession, tables: str) -> DataFrame:
-    checks = _scene_checks(spark, tables)
-    classified = _classified(spark, tables)
-    chosen = _chosen(spark, tables)
+    checks, classified, chosen = _scene_inputs(spark, tables)
     dem = attach(raster.dem_normalize(checks), checks.table.select("scene_id", *patches.AREA), ["scene_id"])
     return align.align_layers(composites.sar_composite(checks, classified),
                               composites.optical_composite(checks, classified),
