@@ -31,7 +31,7 @@ def river_daily(spark: SparkSession, tables: str) -> DataFrame:
 
 def regional_daily(spark: SparkSession, tables: str) -> DataFrame:
     """Per state and day: rain mean and total, river mean and max over raw readings."""
-    rain = rain_readings(read_text_rows(spark, tables, "rain_reports"), layout="any")
+    rain = rain_readings(read_text_rows(spark, tables, "rain_reports"), layout="any", require_files=False)
     river = river_readings(read_text_rows(spark, tables, "gauge_readings"))
     return hydro.regional_daily(rain.rows, river.rows)
 
@@ -48,7 +48,7 @@ def sequence_totals(spark: SparkSession, tables: str) -> DataFrame:
 
 def yearly_numeric_profile(spark: SparkSession, tables: str) -> DataFrame:
     """Per state and year: mean, max, min and sample std of rain and river-level readings."""
-    rain = rain_readings(read_text_rows(spark, tables, "rain_reports"), layout="standard")
+    rain = rain_readings(read_text_rows(spark, tables, "rain_reports"), layout="standard", require_files=False)
     river = river_readings(read_text_rows(spark, tables, "gauge_readings"))
     return hydro.yearly_numeric_profile(rain.rows, river.rows)
 

@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from basinframe.plans import hydrology as h
 from tests.compare import assert_frames_match, duckdb_frame
@@ -23,3 +24,13 @@ CASES = [
 def test_matches_duckdb(spark, tables_root, scale, job, sql, key):
     tables = os.path.join(tables_root, scale)
     assert_frames_match(job(spark, tables), duckdb_frame(tables, sql), key)
+
+
+@pytest.mark.parametrize("job", [h.regional_daily, h.yearly_numeric_profile])
+def test_river_readings_remain_without_a_usable_rain_file(spark, tables_root, tmp_path, job):
+    stored = os.path.join(tables_root, "sf0.001")
+    # The header is made up for the test.
+    (spark.read.parquet(f"{stored}/rain_reports.parquet").withColumn("header", F.lit("note,remark"))
+     .write.parquet(f"{tmp_path}/rain_reports.parquet"))
+    spark.read.parquet(f"{stored}/gauge_readings.parquet").write.parquet(f"{tmp_path}/gauge_readings.parquet")
+    assert job(spark, str(tmp_path)).count() > 0
