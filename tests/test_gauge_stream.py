@@ -52,3 +52,22 @@ def test_late_readings_are_dropped_and_days_finalised(spark):
     again = run_gauge_stream(spark, src, schema, out, ckpt, max_files_per_trigger=1)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, result.collect()))
     assert stream_daily_result(spark, out).count() == 3
+
+
+def test_no_reading_is_lost_to_a_date_far_ahead_or_a_closed_day(spark):
+    from pyspark.sql.types import StructType
+    root = tempfile.mkdtemp(prefix="gauge-stream-")
+    src = os.path.join(root, "src")
+    os.makedirs(src)
+    # Made-up readings; the one of 2030 has a wrong date.
+    _write(spark, [_row("1-7-2020 8:00", "2.0", dt.datetime(2020, 7, 1, 9)),
+                   _row("1-1-2030 8:00", "9.0", dt.datetime(2020, 7, 1, 10))], src, 1)
+    for n, day in enumerate((3, 5, 7), 2):
+        _write(spark, [_row(f"{day}-7-2020 8:00", "4.0", dt.datetime(2020, 7, day, 9))], src, n)
+    _write(spark, [_row("1-7-2020 9:00", "100.0", dt.datetime(2020, 7, 9))], src, 5)
+    out = os.path.join(root, "out")
+    result = run_gauge_stream(spark, src, StructType.fromDDL(SCHEMA), out, os.path.join(root, "ckpt"), max_files_per_trigger=1)
+    assert {r.date.isoformat(): r.river_daily_mean for r in result.collect()} == {
+        "2020-07-01": 2.0, "2020-07-03": 4.0, "2020-07-05": 4.0, "2020-07-07": 4.0, "2030-01-01": 9.0}
+    assert [(r.date.isoformat(), r.late_readings) for r in late_readings_per_day(spark, out).collect()] == [("2020-07-01", 1)]
+    assert {r.date.isoformat() for r in finalised_days(spark, out).collect()} == {"2020-07-01", "2020-07-03", "2020-07-05", "2020-07-07"}
