@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basinframe.functions import raster as rx
-from basinframe.operators.sizing import attach, checked_broadcast, materialize
+from basinframe.operators.sizing import attach, materialize
 
 MAX_OPTICAL = len(rx.OPTICAL_BANDS)
 _KS = sorted(set(rx.SENSOR_BANDS.values()))
@@ -117,29 +117,14 @@ def valid_coverage(checks: SceneChecks) -> DataFrame:
         (_sensor_pick("valid") / (F.col("height") * F.col("width"))).alias("coverage"))
 
 
-def valid_coverage_preview(checks: SceneChecks, preview_size: int = 512) -> DataFrame:
-    """Coverage estimated on a decimated preview grid, like a raster overview.
+def valid_coverage_preview(checks: SceneChecks) -> DataFrame:
+    """Coverage of each ok scene between 0 and 1, for a quick look.
 
-    The preview keeps every ``s``-th row and column, ``s = ceil(max(height,
-    width) / preview_size)``; scenes no larger than ``preview_size`` are read
-    at full resolution, so their estimate is exact.
+    The scene checks have counted every valid pixel, so a reduced grid would
+    only add an error and another scan.
     """
-    ok = checks.ok().select(
-        "scene_id", "sensor", "height", "width",
-        F.greatest(F.lit(1), F.ceil(F.greatest("height", "width") / F.lit(preview_size)))
-         .cast("int").alias("stride"))
-    grid = checked_broadcast(ok)
-    px = checks.pixels.join(grid, "scene_id")
-    on_preview = ((F.col("y") % F.col("stride")) == 0) & ((F.col("x") % F.col("stride")) == 0)
-    valid = F.coalesce(*[F.when(F.col("sensor") == sen, rx.any_band("bands", k, rx.is_valid_value))
-                         for sen, k in rx.SENSOR_BANDS.items()])
-    est = (px.filter(on_preview)
-           .groupBy("scene_id", "height", "width", "stride")
-           .agg(F.count_if(valid).alias("valid")))
-    cells = F.ceil(F.col("height") / F.col("stride")) * F.ceil(F.col("width") / F.col("stride"))
-    counted = est.select("scene_id", F.least(F.lit(1.0), F.col("valid") / cells).alias("coverage_estimate"))
-    return ok.select("scene_id").join(counted, "scene_id", "left").select(
-        "scene_id", F.coalesce("coverage_estimate", F.lit(0.0)).alias("coverage_estimate"))
+    share = F.least(F.lit(1.0), F.coalesce("coverage", F.lit(0.0)))
+    return valid_coverage(checks).select("scene_id", share.alias("coverage_estimate"))
 
 
 def sar_features(checks: SceneChecks) -> DataFrame:

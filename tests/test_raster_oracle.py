@@ -3,7 +3,9 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from basinframe.operators.raster import SceneChecks, valid_coverage_preview
 from basinframe.plans import raster as r
 from tests.compare import assert_frames_match, duckdb_frame
 
@@ -36,5 +38,14 @@ def test_preview_within_tolerance(spark, tables_root):
         assert abs(est[sid] - cov) <= 0.02
 
 
+def test_preview_of_a_long_scene_with_an_empty_border(spark):
+    scenes = spark.createDataFrame([(1, "S1", 5120, 10)], "scene_id long, sensor string, height int, width int")
+    value = F.when(F.col("id") % 10 == 0, 0.0).otherwise(0.5)
+    pixels = spark.range(51_200).select(F.lit(1).cast("long").alias("scene_id"), F.floor(F.col("id") / 10).cast("int").alias("y"),
+                                        (F.col("id") % 10).cast("int").alias("x"), F.array(value, value).alias("bands"))
+    row, = valid_coverage_preview(SceneChecks(scenes, pixels)).collect()
+    assert row.coverage_estimate == pytest.approx(0.9, abs=0.02)
+
+
 def r_collect(df):
     return df.collect()
