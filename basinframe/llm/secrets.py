@@ -22,7 +22,7 @@ STRONG = [
 ]
 WEAK = [
     ("account", "identifier", r"""(?i)(?:user(?:name)?|login|client_?id|account)["']?\x20*[:=]\x20*["']?([a-z0-9._@-]+)""", 1, 3),
-    ("key", "secret", r"(?<![A-Za-z0-9+/=])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])", 0, 40),
+    ("key", "secret", r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])", 0, 40),
     ("endpoint", "endpoint", r"""[A-Za-z][A-Za-z0-9+.-]{1,15}://[^\s"'<>]+""", 0, 8),
 ]
 KINDS = [kind for kind, *_ in STRONG + WEAK]
