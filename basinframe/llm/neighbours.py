@@ -3,17 +3,18 @@
 Vectors are put on a sphere where the largest inner product is the smallest
 distance, projected on random directions and cut into slots.  A query visits
 perturbed buckets in the order of their estimated chance of holding a
-neighbour, until the chances add up to the wanted success.
+neighbour, until the chances add up to the wanted success.  Queries whose
+neighbours are fewer or farther than expected are compared with all vectors.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from math import erf, sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basinframe.llm.storage import stored
@@ -80,6 +81,8 @@ def nearest(vectors: DataFrame, query_every: int = 20, k: int = 20, id_col: str
     chance of finding a neighbour; where neighbours are no nearer than most
     rows, that takes a good share of all buckets.  The expected distance of a
     neighbour comes from a sample of at most 2,000 vectors; all are indexed.
+    Queries with fewer than ``k`` results, or whose last one lies beyond that
+    distance, get exact results.
     Rows with a null id, and vectors that are null, empty, zero, of another length than
     the longest or not finite throughout, take no part.  Repeated ids count once, with their best score.
     """
@@ -193,10 +196,36 @@ def nearest(vectors: DataFrame, query_every: int = 20, k: int = 20, id_col: str
                         candidates(ids, v, part.column(4).flatten().to_numpy())
         yield from finish()
 
-    placed = sound.mapInArrow(indexed, "group long, kind int, id long, v array<double>, buckets array<long>")
-    found = (placed.repartition("group").sortWithinPartitions("group", "kind")
-             .mapInArrow(compared, "query_id long, id long, score double"))
+    layout = "group long, kind int, id long, v array<double>, buckets array<long>"
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    return (found.groupBy("query_id", "id").agg(F.max("score").alias("score"))
-            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-            .select("query_id", "rank", F.col("id").alias(id_col), "score"))
+
+    def ranked(placed: DataFrame) -> DataFrame:
+        found = (placed.repartition("group").sortWithinPartitions("group", "kind")
+                 .mapInArrow(compared, "query_id long, id long, score double"))
+        return (found.groupBy("query_id", "id").agg(F.max("score").alias("score"))
+                .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k))
+
+    near_ones = stored(ranked(sound.mapInArrow(indexed, layout)), "neighbours")
+    length = F.sqrt(F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x))
+    asked = sound.where(F.col("id") % query_every == 0).groupBy(F.col("id").alias("query_id")).agg(F.max(length).alias("length"))
+    reached = near_ones.groupBy("query_id").agg(F.count(F.lit(1)).alias("found"), F.min("score").alias("last"))
+    open_ = stored(asked.join(reached, "query_id", "left").where(
+        F.col("found").isNull() | (F.col("found") < k) | (F.col("last") < (1 - near * near / 2) * norm * F.col("length")))
+        .select("query_id"), "open-queries")
+    left = open_.count()
+    # Every block of open queries meets every share of the vectors, all in one bucket.
+    sides, shares = max(1, -(-left // QUERY_BLOCK)), max(8, -(-rows // 20_000))
+    side, share = F.pmod(F.xxhash64("id"), F.lit(sides)), F.pmod(F.xxhash64("id"), F.lit(shares))
+    bucket = F.array(F.lit(0).cast("long")).alias("buckets")
+
+    def dealt(some: DataFrame, kind: int, own: Column, others: int, group: Callable[[Column, Column], Column]) -> DataFrame:
+        return (some.select("id", "v", own.alias("own"), F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias("other"))
+                .select(group(F.col("own"), F.col("other")).cast("long").alias("group"), F.lit(kind).alias("kind"), "id", "v", bucket))
+
+    results = near_ones
+    if left:
+        queries_left = sound.join(open_, sound["id"] == open_["query_id"], "left_semi")
+        everything = dealt(queries_left, 0, side, shares, lambda own, other: other * sides + own).union(
+            dealt(sound, 1, share, sides, lambda own, other: own * sides + other))
+        results = near_ones.join(open_, "query_id", "left_anti").unionByName(ranked(everything))
+    return results.select("query_id", "rank", F.col("id").alias(id_col), "score")
