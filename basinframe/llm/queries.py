@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basinframe.llm import bpe, decontaminate, language_model, line_dedup, neighbours, quality, secrets, simhash, toxicity, url_filter
+from basinframe.llm import (bpe, decontaminate, language_model, line_dedup, neighbours, personal_data as pii, quality, secrets, simhash, toxicity,
+                            url_filter)
 from basinframe.session import share_package
 from basinframe.sources.tables import read_table
 
@@ -98,3 +99,11 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
 def digests(encoded: DataFrame) -> DataFrame:
     return encoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
                           F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts by kind and where it stands."""
+    found = pii.personal_spans(_table(spark, folder, "documents"))
+    counts = [F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in pii.KINDS]
+    return found.select("doc_id", *counts, F.sha2(secrets.written_spans(F.col("base")).cast("binary"), 256).alias("base_sha256"),
+                        secrets.written_spans(F.array_sort(F.concat("base", "linked"))).alias("spans"))
