@@ -9,12 +9,11 @@ picks the same rows.
 
 from __future__ import annotations
 
-import os
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basinframe.sources.folders import finished, subfolders
+
 KEY = ["state", "date"]
 VALUES = ["soil_moisture_0_7cm", "soil_moisture_7_28cm", "soil_source"]
 PRECEDENCE = ["requested_at", "response_id"]
@@ -36,26 +35,22 @@ def cache_view(cache: DataFrame) -> DataFrame:
     return cache.select(*KEY, *VALUES)
 
 
-_VERSION = re.compile(r"^version=(\d+)$")
+def _version_path(root: str, number: int) -> str:
+    return f"{root.rstrip('/')}/version={number:06d}"
 
 
-def _versions(root: str) -> list[int]:
-    if not os.path.isdir(root):
-        return []
-    found = []
-    for name in os.listdir(root):
-        m = _VERSION.match(name)
-        if m and os.path.exists(os.path.join(root, name, "_SUCCESS")):
-            found.append(int(m.group(1)))
-    return sorted(found)
+def _versions(spark: SparkSession, root: str) -> list[int]:
+    """Numbers of all versions that were written to their end."""
+    numbers = [int(name.removeprefix("version=")) for name in subfolders(spark, root) if name.startswith("version=")]
+    return sorted(n for n in numbers if finished(spark, _version_path(root, n)))
 
 
 def read_soil_cache(spark: SparkSession, root: str) -> DataFrame | None:
     """The newest committed version of the cache under ``root``, or None."""
-    versions = _versions(root)
+    versions = _versions(spark, root)
     if not versions:
         return None
-    return spark.read.parquet(os.path.join(root, f"version={versions[-1]:06d}"))
+    return spark.read.parquet(_version_path(root, versions[-1]))
 
 
 def upsert_soil_cache(spark: SparkSession, rows: DataFrame, root: str) -> tuple[str | None, bool]:
@@ -72,10 +67,11 @@ def upsert_soil_cache(spark: SparkSession, rows: DataFrame, root: str) -> tuple[
         changed = (merged.exceptAll(current.select(*CACHE_COLUMNS)).limit(1).count() > 0
                    or current.select(*CACHE_COLUMNS).exceptAll(merged).limit(1).count() > 0)
         if not changed:
-            versions = _versions(root)
-            return os.path.join(root, f"version={versions[-1]:06d}"), False
-    versions = _versions(root)
+            versions = _versions(spark, root)
+            return _version_path(root, versions[-1]), False
+    versions = _versions(spark, root)
     nxt = (versions[-1] + 1) if versions else 1
-    path = os.path.join(root, f"version={nxt:06d}")
-    merged.write.mode("errorifexists").parquet(path)
+    path = _version_path(root, nxt)
+    # A run that stopped midway may have left a folder of this number without its marker.
+    merged.write.mode("overwrite").parquet(path)
     return path, True

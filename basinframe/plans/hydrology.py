@@ -6,7 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basinframe.operators import hydro, sequences
+from basinframe.operators.reading_audit import judged_readings, reading_audit as count_outcomes, write_if_changed
 from basinframe.plans import sql_parts as q
+from basinframe.sources.folders import new_folder
 from basinframe.sources.hydro import rain_readings, river_readings
 from basinframe.sources.tables import read_table, read_text_rows
 
@@ -53,8 +55,43 @@ def yearly_numeric_profile(spark: SparkSession, tables: str) -> DataFrame:
     return hydro.yearly_numeric_profile(rain.rows, river.rows)
 
 
+def reading_audit(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
+    """Raw rain and river rows per file and outcome: used in the daily tables, or what is wrong with them.
+
+    Rows that are not used go to the table ``root/quarantine``, which a run on
+    the same rows leaves as it is.
+    """
+    judged = judged_readings(read_table(spark, tables, "rain_reports"), read_table(spark, tables, "gauge_readings"))
+    write_if_changed(judged.where("outcome <> 'used'"), f"{root or new_folder(spark, 'readings')}/quarantine")
+    return count_outcomes(judged)
+
+
 # DuckDB restatements of the jobs above.
 
+READING_AUDIT_SQL = r"""
+WITH rain AS (
+  SELECT 'rain' AS source, source_file, header, state, district,
+         list_has_all(list_transform(string_split(header, ','), lambda n: trim(n, chr(9) || ' ')), ['State', 'District', 'Date', 'Avg_rainfall']) AS usable,
+         regexp_full_match(obs_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_strptime(obs_date, '%Y-%m-%d') IS NOT NULL AS dated, rainfall AS value
+  FROM rain_reports
+),
+river AS (
+  SELECT 'river' AS source, source_file, measure_header AS header, state, district,
+         ends_with(source_file, '_Riverlevel.csv') AND regexp_matches(lower(measure_header), 'river water level|discharge') AS usable,
+         regexp_full_match(trim(acquired_at), '[0-9]{1,2}-[0-9]{1,2}-[0-9]{4} [0-9]{1,2}:[0-9]{2}')
+           AND try_strptime(trim(acquired_at), '%d-%m-%Y %H:%M') IS NOT NULL AS dated, reading AS value
+  FROM gauge_readings
+)
+SELECT source, source_file, header,
+       CASE WHEN NOT usable THEN 'file'
+            WHEN replace(lower(trim(state, chr(9) || chr(10) || ' ')), '_', ' ') NOT IN ('kerala', 'assam', 'odisha', 'uttar pradesh', 'uttarpradesh')
+              OR state IS NULL THEN 'state'
+            WHEN district IS NULL THEN 'district' WHEN NOT coalesce(dated, false) THEN 'date'
+            WHEN NOT coalesce(regexp_full_match(trim(value), '[+-]?[0-9]+([.][0-9]+)?'), false) THEN 'value' ELSE 'used' END AS outcome,
+       count(*) AS row_count
+FROM (FROM rain UNION ALL FROM river) GROUP BY ALL
+"""
+
 _RAIN_ROWS_SQL = """
 WITH layouts AS (
   SELECT header, {names} AS names FROM (SELECT DISTINCT header FROM rain_reports)

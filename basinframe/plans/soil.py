@@ -4,15 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basinframe.operators.soil import cache_view, merge_soil
+from basinframe.operators.soil import cache_view, read_soil_cache, upsert_soil_cache
+from basinframe.sources.folders import new_folder
 from basinframe.sources.soil import soil_rows
 from basinframe.sources.tables import read_table
 
 
-def soil_cache_upsert(spark: SparkSession, tables: str) -> DataFrame:
-    """State-day soil moisture where the newest response wins, as the cache holds it."""
-    rows = soil_rows(read_table(spark, tables, "soil_responses")).rows
-    return cache_view(merge_soil(rows))
+def soil_cache_upsert(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
+    """State-day soil moisture of the cache in ``root`` after all stored responses were merged into it.
+
+    The newest response wins.  Responses without daily times are listed in
+    ``root/skipped``.  Without ``root`` the cache starts empty in a new folder.
+    """
+    root = root or new_folder(spark, "soil")
+    found = soil_rows(read_table(spark, tables, "soil_responses"))
+    upsert_soil_cache(spark, found.rows, f"{root}/cache")
+    found.skipped.write.mode("overwrite").parquet(f"{root}/skipped")
+    return cache_view(read_soil_cache(spark, f"{root}/cache"))
 
 
 SOIL_CACHE_UPSERT_SQL = """

@@ -7,10 +7,11 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ["rain_reports", "gauge_readings", "flood_events", "soil_responses", "scenes",
-          "scene_pixels", "file_listing"]
+          "scene_pixels", "file_listing", "patch_rows", "scored_patches"]
 
 
 def duckdb_frame(tables: str, sql: str) -> pd.DataFrame:
@@ -29,6 +30,8 @@ def _norm(v):
         if math.isnan(v):
             return None
         return v
+    if isinstance(v, (list, np.ndarray)):
+        return [_norm(x) for x in v]
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         try:
             return _norm(v.item())
@@ -57,6 +60,8 @@ def _key(row):
 def _same(a, b, rel=1e-7, abs_tol=1e-9) -> bool:
     if a is None or b is None:
         return a is None and b is None
+    if isinstance(a, list) and isinstance(b, list):
+        return len(a) == len(b) and all(_same(x, y, rel, abs_tol) for x, y in zip(a, b))
     if isinstance(a, float) or isinstance(b, float):
         try:
             return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_tol)

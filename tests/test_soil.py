@@ -33,7 +33,7 @@ def test_newest_response_wins_and_rerun_is_stable(spark):
     error = '{"error": true, "reason": "out of range"}'
     first = _responses(spark, [(1, "Kerala", t1, old), (3, "Kerala", t1, error)])
     second = _responses(spark, [(2, "Kerala", t2, new), (2, "Kerala", t2, new)])
-    root = tempfile.mkdtemp(prefix="soil-cache-")
+    root = "file:" + tempfile.mkdtemp(prefix="soil-cache-")
     flat = soil_rows(first)
     assert [r.response_id for r in flat.skipped.collect()] == [3]
     p1, wrote1 = upsert_soil_cache(spark, flat.rows, root)
