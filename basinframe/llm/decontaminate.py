@@ -15,8 +15,8 @@ from basinframe.llm.storage import ascii_lower, once, stored, text_key
 
 # ASCII characters that part words; everything outside ASCII belongs to words.
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-# Bits of a fingerprint that hold the word's place in its text.
-PLACE_BITS = 24
+# Bits of a fingerprint that hold the word's place in its text; no text can have more words.
+PLACE_BITS = 30
 
 
 def word_array(text: Column) -> Column:
@@ -110,7 +110,8 @@ def contaminated_words(docs: DataFrame, items: DataFrame, id_col: str = "doc_id"
     texts = (source.alias("d").join(met.where(F.size("hits") > 0).select("id", "key", "hits").alias("m"), F.col("d.id").eqNullSafe(F.col("m.id")) & (F.col("d.key") == F.col("m.key")))
               .select("d.id", "d.key", "text", "hits"))
     near = texts.select("id", "key", F.explode(once(word_array(F.col("text")), lambda words: F.transform(
-        starts, lambda s: F.struct(s.alias("span"), _windows(words, s["start"], s["words"]).alias("content"))))).alias("w"))
+        F.filter(starts, lambda s: s["start"] + s["words"] <= F.size(words)),
+        lambda s: F.struct(s.alias("span"), _windows(words, s["start"], s["words"]).alias("content"))))).alias("w"))
     found = (near.select("id", "key", "w.span", "w.content").join(owners, "content")
              .groupBy("id", "key").agg(F.array_sort(F.collect_set("span")).alias("spans"),
                                        F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("item_ids")))
