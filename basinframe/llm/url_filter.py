@@ -9,12 +9,13 @@ from __future__ import annotations
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basinframe.llm.storage import ascii_lower, stored
 
 FEATURES = ["url_length", "depth", "digit_ratio", "entropy", "parameters", "host_labels", "suffix_pages", "suffix_blocked"]
+FOLDS = 5
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -51,6 +52,7 @@ def _lexical(pages: DataFrame, id_col: str, url_col: str, rules: list[tuple[str,
         "id", "host", "path", fitting_rule(F.col("host"), F.col("path"), rules, 0).alias("rule"),
         fitting_rule(F.col("host"), F.col("path"), rules, 1).alias("given"),
         F.substring_index("host", ".", -1).alias("suffix"), F.xxhash64("url").alias("draw"),
+        F.pmod(F.xxhash64("url", F.lit("fold")), F.lit(FOLDS)).alias("fold"),
         F.length("url").cast("double").alias("url_length"),
         (F.length("path") - F.length(F.replace(F.col("path"), F.lit("/"), F.lit("")))).cast("double").alias("depth"),
         (F.length(F.regexp_replace(url, "[^0-9]", "")) / size).alias("digit_ratio"), _entropy(F.col("url")).alias("entropy"),
@@ -72,19 +74,20 @@ def judged_urls(pages: DataFrame, rules: list[tuple[str, str]], id_col: str = "p
     """
     found = stored(_lexical(pages, id_col, url_col, rules), "urls")
     blocked = (F.col("given") == "block").cast("double")
-    seen = found.groupBy("suffix").agg(F.count(F.lit(1)).alias("pages"), F.count("given").alias("known"),
-                                       F.coalesce(F.sum(blocked), F.lit(0.0)).alias("bad"))
-    seen = stored(seen, "suffixes")
+    whole = Window.partitionBy("suffix")
+    counts = found.groupBy("suffix", "fold").agg(F.count(F.lit(1)).alias("pages"), F.count("given").alias("known"), F.coalesce(F.sum(blocked), F.lit(0.0)).alias("bad"))
+    seen = stored(counts.select("suffix", "fold", "pages", "known", "bad", *[
+        (F.sum(c).over(whole) - F.col(c)).alias(f"other_{c}") for c in ("pages", "known", "bad")]), "suffixes")
     pages_all, known, bad = seen.agg(F.sum("pages"), F.sum("known"), F.sum("bad")).first()
     if not known or bad in (0, known):
         other = "block" if known and bad else "allow"
         return found.select(F.col("id").alias(id_col), "host", "path", "rule", F.coalesce("given", F.lit(other)).alias("verdict"),
                             F.lit(None).cast("double").alias("block_probability"))
-    # A judged page's own label is left out of its suffix's share, so training sees what scoring will.
-    own = F.coalesce(blocked, F.lit(0.0))
-    table = found.join(seen, "suffix").select(
-        "id", "host", "path", "rule", "given", "draw", *FEATURES[:-2], F.log2(F.col("pages") / F.lit(float(pages_all))).alias("suffix_pages"),
-        ((F.col("bad") - own + 10 * bad / known) / (F.col("known") - F.col("given").isNotNull().cast("int") + 10)).alias("suffix_blocked"))
+    # Suffixes are judged by the other folds' pages, so a page's own label does not show in its features.
+    table = found.join(seen.drop("pages", "known", "bad"), ["suffix", "fold"]).select(
+        "id", "host", "path", "rule", "given", "draw", *FEATURES[:-2],
+        F.log2((F.col("other_pages") + 1) / F.lit(float(pages_all))).alias("suffix_pages"),
+        ((F.col("other_bad") + 10 * bad / known) / (F.col("other_known") + 10)).alias("suffix_blocked"))
     assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(table)
     share = min(1.0, training_rows / known)
     training = stored(assembled.where(F.col("given").isNotNull() & (F.pmod("draw", F.lit(1_000_003)) < share * 1_000_003))
