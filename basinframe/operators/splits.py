@@ -67,19 +67,16 @@ def stratified_limit(df: DataFrame, target: str, max_rows: int, keys: list[str],
     return full.unionByName(edge).drop("_h", "_b", "_take")
 
 
-def temporal_split(df: DataFrame, target: str, first_year: int = 2019, last_year: int = 2023,
-                   test_year: int = 2023, fallback_train_until: int = 2021) -> DataFrame:
-    """Tag rows ``train`` or ``test`` by year; falls back when the test year is empty or one-class.
+def temporal_split(df: DataFrame, target: str, test_year: int | None = None) -> DataFrame:
+    """Tag every row ``train`` or ``test``: rows from ``test_year`` on are for testing.
 
-    Rows outside ``first_year``..``last_year`` are left out.
+    Without a given year it is the last one that holds both classes, or the
+    last one at all.
     """
-    d = df.filter(F.col("year").between(first_year, last_year))
-    probe = d.filter(F.col("year") == test_year).agg(F.count_distinct(target).alias("k")).collect()[0]["k"]
-    if probe < 2:
-        split = F.when(F.col("year") <= fallback_train_until, "train").otherwise("test")
-    else:
-        split = F.when(F.col("year") < test_year, "train").when(F.col("year") == test_year, "test")
-    return d.withColumn("split", split).filter(F.col("split").isNotNull())
+    if test_year is None:
+        years = df.groupBy("year").agg((F.count_distinct(target) > 1).alias("both"))
+        test_year = years.agg(F.coalesce(F.max(F.when(F.col("both"), F.col("year"))), F.max("year"))).first()[0]
+    return df.withColumn("split", F.when(F.col("year") >= F.lit(test_year), "test").otherwise("train"))
 
 
 def group_split(df: DataFrame, groups: list[str], test_fraction: float = 0.2,

@@ -256,15 +256,14 @@ LEFT JOIN f USING (state, event_year) LEFT JOIN ss USING (state, event_year) LEF
 """
 
 SPLIT_SUMMARY_SQL = f"""
-WITH d AS (SELECT * FROM ({BUILD_DATASET_SQL}) WHERE year BETWEEN 2019 AND 2023),
-probe AS (SELECT count(DISTINCT is_flood_event) AS k FROM d WHERE year = 2023),
+WITH d AS (SELECT * FROM ({BUILD_DATASET_SQL})),
+years AS (SELECT year, count(DISTINCT is_flood_event) > 1 AS two FROM d GROUP BY year),
+probe AS (SELECT coalesce(max(year) FILTER (WHERE two), max(year)) AS test_year FROM years),
 s AS (
-  SELECT d.*, CASE WHEN (SELECT k FROM probe) < 2
-                   THEN CASE WHEN year <= 2021 THEN 'train' ELSE 'test' END
-                   ELSE CASE WHEN year < 2023 THEN 'train' WHEN year = 2023 THEN 'test' END END AS split
-  FROM d
+  SELECT d.*, CASE WHEN year >= test_year THEN 'test' ELSE 'train' END AS split
+  FROM d CROSS JOIN probe
 )
 SELECT split, state, year, count(*) AS rows, CAST(sum(is_flood_event) AS BIGINT) AS flood_rows,
        avg(CAST(is_flood_event AS DOUBLE)) AS flood_rate
-FROM s WHERE split IS NOT NULL GROUP BY ROLLUP (split, state, year)
+FROM s GROUP BY ROLLUP (split, state, year)
 """

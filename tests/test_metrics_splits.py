@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from basinframe.operators import metrics, splits
@@ -141,3 +142,11 @@ def test_regression_metrics_match_numpy_and_null_r_for_constant_target(spark):
     assert np.isclose(a.accuracy, (yb == pb).mean())
     assert np.isclose(a.precision, tp / (tp + fp)) and np.isclose(a.recall, tp / (tp + fn))
     assert got["c"].pearson_r is None and got["c"].rows == 5
+
+
+@pytest.mark.parametrize("rows, test_from", [
+    ([(2017, 0), (2018, 1), (2024, 0), (2024, 1), (2026, 0)], 2024), ([(2019, 0), (2020, 0)], 2020)])
+def test_temporal_split_keeps_all_years(spark, rows, test_from):
+    """The last year with both classes starts the test rows; without one it is the last year."""
+    tagged = splits.temporal_split(spark.createDataFrame(rows, "year int, y int"), "y").collect()
+    assert sorted((r.year, r.y, r.split) for r in tagged) == sorted((year, y, "test" if year >= test_from else "train") for year, y in rows)
