@@ -51,15 +51,15 @@ def flood_mask(checks: SceneChecks, chosen: DataFrame) -> DataFrame:
          .filter(F.col("pre_vv").isNotNull() & F.col("flood_vv").isNotNull()))
     d_vv = F.col("flood_vv") - F.col("pre_vv")
     d_vh = F.col("flood_vh") - F.col("pre_vh")
-    flooded = change_mask(F.col("pre_vv"), F.col("pre_vh"), F.col("flood_vv"), F.col("flood_vh"))
+    flooded = turned_to_water(F.col("pre_vv"), F.col("pre_vh"), F.col("flood_vv"), F.col("flood_vh")).cast("int")
     return m.withColumns({"delta_vv": d_vv, "delta_vh": d_vh, "mask": flooded})
 
 
-def change_mask(pre_vv, pre_vh, flood_vv, flood_vh):
-    """1 where scaled VH (or VV) fell by more than 0.05 to below 0.52 (0.55), else 0."""
+def turned_to_water(pre_vv, pre_vh, flood_vv, flood_vh):
+    """Whether scaled VH (or VV) fell by more than 0.05 to below 0.52 (0.55); takes columns or numpy arrays."""
     vh = ((flood_vh - pre_vh) < DELTA_LIMIT) & (flood_vh < FLOOD_VH_LIMIT)
     vv = ((flood_vv - pre_vv) < DELTA_LIMIT) & (flood_vv < FLOOD_VV_LIMIT)
-    return (vh | vv).cast("int")
+    return vh | vv
 
 
 def mask_summary(mask: DataFrame, chosen: DataFrame) -> DataFrame:

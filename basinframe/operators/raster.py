@@ -189,8 +189,8 @@ def _axis_position(t: str, t0: str, td: str, s0: str, sd: str):
     return (F.col(t0) + (F.col(t) + F.lit(0.5)) * F.col(td) - F.col(s0)) / F.col(sd) - F.lit(0.5)
 
 
-def _candidate_targets(s: str, t0: str, td: str, s0: str, sd: str, tn: str):
-    """Target indices whose bilinear stencil may include source index ``s``.
+def target_interval(s: str, t0: str, td: str, s0: str, sd: str, tn: str):
+    """First and last target index whose bilinear stencil may include source index ``s``; none if first > last.
 
     The stencil of target ``t`` holds ``floor(u(t))`` and ``floor(u(t)) + 1``,
     so ``t`` qualifies when ``u(t)`` lies in ``[s - 1, s + 1)``; ``u`` is
@@ -201,8 +201,13 @@ def _candidate_targets(s: str, t0: str, td: str, s0: str, sd: str, tn: str):
     b = (F.col(t0) + F.lit(0.5) * F.col(td) - F.col(s0)) / F.col(sd) - F.lit(0.5)
     e1 = (F.col(s) - F.lit(1) - b) / a
     e2 = (F.col(s) + F.lit(1) - b) / a
-    lo = F.greatest(F.lit(0), F.floor(F.least(e1, e2)) - 1)
-    hi = F.least(F.col(tn) - 1, F.ceil(F.greatest(e1, e2)) + 1)
+    return (F.greatest(F.lit(0), F.floor(F.least(e1, e2)) - 1),
+            F.least(F.col(tn) - 1, F.ceil(F.greatest(e1, e2)) + 1))
+
+
+def _candidate_targets(*axis: str):
+    """The target indices of :func:`target_interval`."""
+    lo, hi = target_interval(*axis)
     return F.when(lo <= hi, F.sequence(lo.cast("int"), hi.cast("int"))).otherwise(F.array())
 
 

@@ -10,37 +10,37 @@ from basinframe.operators.reading_audit import judged_readings, reading_audit as
 from basinframe.plans import sql_parts as q
 from basinframe.sources.folders import new_folder
 from basinframe.sources.hydro import rain_readings, river_readings
-from basinframe.sources.tables import read_table, read_text_rows
+from basinframe.sources.tables import read_events, read_table
 
 
 def rainfall_daily(spark: SparkSession, tables: str) -> DataFrame:
     """Mean rainfall per state, district and day from standard rain files."""
-    rain = rain_readings(read_text_rows(spark, tables, "rain_reports"), layout="standard")
+    rain = rain_readings(read_table(spark, tables, "rain_reports"), layout="standard")
     return hydro.rainfall_daily(rain.rows)
 
 
 def rainfall_daily_any_layout(spark: SparkSession, tables: str) -> DataFrame:
     """Daily district rainfall from every file whose date and rain columns are recognisable."""
-    rain = rain_readings(read_text_rows(spark, tables, "rain_reports"), layout="any")
+    rain = rain_readings(read_table(spark, tables, "rain_reports"), layout="any")
     return hydro.rainfall_daily(rain.rows)
 
 
 def river_daily(spark: SparkSession, tables: str) -> DataFrame:
     """Daily mean, max, min and count per state, district, day and measure type."""
-    river = river_readings(read_text_rows(spark, tables, "gauge_readings"))
+    river = river_readings(read_table(spark, tables, "gauge_readings"))
     return hydro.river_daily(river.rows)
 
 
 def regional_daily(spark: SparkSession, tables: str) -> DataFrame:
     """Per state and day: rain mean and total, river mean and max over raw readings."""
-    rain = rain_readings(read_text_rows(spark, tables, "rain_reports"), layout="any", require_files=False)
-    river = river_readings(read_text_rows(spark, tables, "gauge_readings"))
+    rain = rain_readings(read_table(spark, tables, "rain_reports"), layout="any", require_files=False)
+    river = river_readings(read_table(spark, tables, "gauge_readings"))
     return hydro.regional_daily(rain.rows, river.rows)
 
 
 def hydro_sequence(spark: SparkSession, tables: str) -> DataFrame:
     """90 daily rain and river figures per state and event year, from 30 days before the event."""
-    return sequences.hydro_sequences(regional_daily(spark, tables), read_table(spark, tables, "flood_events"))
+    return sequences.hydro_sequences(regional_daily(spark, tables), read_events(spark, tables))
 
 
 def sequence_totals(spark: SparkSession, tables: str) -> DataFrame:
@@ -50,8 +50,8 @@ def sequence_totals(spark: SparkSession, tables: str) -> DataFrame:
 
 def yearly_numeric_profile(spark: SparkSession, tables: str) -> DataFrame:
     """Per state and year: mean, max, min and sample std of rain and river-level readings."""
-    rain = rain_readings(read_text_rows(spark, tables, "rain_reports"), layout="standard", require_files=False)
-    river = river_readings(read_text_rows(spark, tables, "gauge_readings"))
+    rain = rain_readings(read_table(spark, tables, "rain_reports"), layout="standard", require_files=False)
+    river = river_readings(read_table(spark, tables, "gauge_readings"))
     return hydro.yearly_numeric_profile(rain.rows, river.rows)
 
 

@@ -11,14 +11,14 @@ from basinframe.operators import hydro, panel, splits, summary
 from basinframe.plans.hydrology import (RAIN_STANDARD_ROWS_SQL, RAINFALL_DAILY_SQL, RIVER_DAILY_SQL,
                                         RIVER_ROWS_SQL)
 from basinframe.sources.hydro import rain_readings, river_readings
-from basinframe.sources.tables import read_table, read_text_rows
+from basinframe.sources.tables import read_events, read_table
 
 
 def _panel(spark: SparkSession, tables: str) -> DataFrame:
-    rain = rain_readings(read_text_rows(spark, tables, "rain_reports"), layout="standard").rows
-    river = river_readings(read_text_rows(spark, tables, "gauge_readings")).rows
+    rain = rain_readings(read_table(spark, tables, "rain_reports"), layout="standard").rows
+    river = river_readings(read_table(spark, tables, "gauge_readings")).rows
     return panel.build_panel(hydro.rainfall_daily(rain), hydro.river_daily(river),
-                             read_table(spark, tables, "flood_events"))
+                             read_events(spark, tables))
 
 
 def build_dataset(spark: SparkSession, tables: str) -> DataFrame:
@@ -71,14 +71,14 @@ def split_summary(spark: SparkSession, tables: str) -> DataFrame:
 
 def rain_event_features(spark: SparkSession, tables: str) -> DataFrame:
     """Rain before, during and after each state's flood event, per event year."""
-    rain = rain_readings(read_text_rows(spark, tables, "rain_reports"), layout="standard").rows
-    return ev.rain_event_features(rain, read_table(spark, tables, "flood_events"))
+    rain = rain_readings(read_table(spark, tables, "rain_reports"), layout="standard").rows
+    return ev.rain_event_features(rain, read_events(spark, tables))
 
 
 def river_event_features(spark: SparkSession, tables: str) -> DataFrame:
     """River levels before, during and after each state's flood event, per event year."""
-    river = river_readings(read_text_rows(spark, tables, "gauge_readings")).rows
-    return ev.river_event_features(river, read_table(spark, tables, "flood_events"))
+    river = river_readings(read_table(spark, tables, "gauge_readings")).rows
+    return ev.river_event_features(river, read_events(spark, tables))
 
 
 # DuckDB restatements.

@@ -9,11 +9,11 @@ from basinframe.operators import align, composites, graph, metrics, patch_report
 from basinframe.operators.sizing import attach
 from basinframe.operators.sizing import materialize
 from basinframe.plans import hydrology
-from basinframe.sources.tables import read_table
+from basinframe.sources.tables import read_events, read_table
 
 
 def _classified(spark: SparkSession, tables: str) -> DataFrame:
-    return scenes.classify_scenes(read_table(spark, tables, "scenes"), read_table(spark, tables, "flood_events"))
+    return scenes.classify_scenes(read_table(spark, tables, "scenes"), read_events(spark, tables))
 
 
 def _scene_checks(spark: SparkSession, tables: str) -> raster.SceneChecks:
@@ -46,7 +46,7 @@ def best_coverage_scene(spark: SparkSession, tables: str) -> DataFrame:
 
 def scene_inventory(spark: SparkSession, tables: str) -> DataFrame:
     """Scene counts by stage and the chosen scenes per state, event year and sensor."""
-    return scenes.scene_inventory(_classified(spark, tables), read_table(spark, tables, "flood_events"))
+    return scenes.scene_inventory(_classified(spark, tables), read_events(spark, tables))
 
 
 def sar_composite(spark: SparkSession, tables: str) -> DataFrame:

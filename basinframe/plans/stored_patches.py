@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basinframe.operators import patch_models, patch_scores
+from basinframe.operators.packed_patches import CHANNELS, PatchArchive
 from basinframe.operators.stored_patches import GraphArchive
+from basinframe.session import share_package
 from basinframe.sources.folders import new_folder
-from basinframe.sources.tables import read_table
+from basinframe.sources.tables import read_events, read_table
 
 
 def graph_archive(spark: SparkSession, tables: str, root: str | None = None, force: tuple[str, ...] = ()) -> DataFrame:
@@ -54,6 +56,17 @@ def patch_map(spark: SparkSession, tables: str) -> DataFrame:
     return patch_scores.patch_map(read_table(spark, tables, "patch_rows"))
 
 
+def patch_archive(spark: SparkSession, tables: str, root: str | None = None, force: tuple[tuple[str, int, str], ...] = ()) -> DataFrame:
+    """Radar, optical and elevation scenes cut into packed 128-pixel patches with water masks.
+
+    Areas that ``root`` holds already are not packed again, unless named in ``force`` by state, year and area.
+    """
+    share_package(spark)
+    archive = PatchArchive(spark, root or new_folder(spark, "packed-patches"))
+    archive.complete(read_table(spark, tables, "wide_scenes"), read_table(spark, tables, "wide_pixels"), read_events(spark, tables), force)
+    return archive.patches().select("state", "year", "area", "row_px", "col_px", "label_fraction", *CHANNELS, "mask")
+
+
 GRAPH_ARCHIVE_SQL = """
 WITH chunks AS (
   SELECT state, year, area, chunk_id, count(row_px) = 0 OR count(col_px) = 0 AS listed FROM patch_rows GROUP BY ALL

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -34,9 +36,21 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(f.getPath().getName() for f in files.listStatus(where) if f.isDirectory())
 
 
-def write_parts(df: DataFrame, path: str, *keys: str) -> None:
-    """Write ``df`` by ``keys``, replacing only the parts that it has rows for."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "zstd")
+@contextmanager
+def skipped_damage(spark: SparkSession) -> Iterator[None]:
+    """Take damaged files for empty ones, to find out what they lack."""
+    setting = "spark.sql.files.ignoreCorruptFiles"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
+def write_parts(df: DataFrame, path: str, *keys: str, rows_per_file: int = 0) -> None:
+    """Write ``df`` by ``keys``, replacing only the parts that it has rows for; 0 sets no limit to a file's rows."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "zstd").option("maxRecordsPerFile", rows_per_file)
      .partitionBy(*keys).parquet(path))
 
 

@@ -3,32 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+# State, first and last day of every water event.
+EVENTS = "flood_events"
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read ``<root>/<name>.parquet``; Catalyst prunes columns and pushes filters."""
     return spark.read.parquet(table_path(root, name))
 
 
-def read_text_rows(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read a table of raw report rows whose cleaning is costly per row.
-
-    A large input arrives as many files and row groups and is scanned by as
-    many tasks, so it is returned untouched.  A small input stored as one row
-    group would be cleaned by a single task; it is then spread over the
-    session's parallelism first.  The spread is followed by an observation of
-    the raw row count (readable from the returned DataFrame's plan metrics),
-    which also keeps Catalyst from pushing the cleaning filters back into the
-    single scan task.
-    """
-    df = read_table(spark, root, name)
-    parallelism = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= parallelism:
-        return df
-    return (df.repartition(parallelism)
-            .observe(f"{name}_rows_read", F.count(F.lit(1)).alias("rows")))
+def read_events(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, EVENTS)

@@ -38,7 +38,7 @@ def test_sar_scaling_of_nodata(spark):
 def test_change_mask_thresholds(spark):
     df = spark.createDataFrame([(0.5, 0.60, 0.5, 0.50), (0.5, 0.70, 0.5, 0.60), (0.5, 0.50, 0.5, 0.48)],
                                "pv double, ph double, fv double, fh double")
-    got = [r[0] for r in df.select(patches.change_mask(F.col("pv"), F.col("ph"), F.col("fv"), F.col("fh"))).collect()]
+    got = [r[0] for r in df.select(patches.turned_to_water(F.col("pv"), F.col("ph"), F.col("fv"), F.col("fh")).cast("int")).collect()]
     assert got == [1, 0, 0]
 
 
