@@ -20,7 +20,7 @@ from basinframe.operators.panel import event_calendar
 from basinframe.operators.patches import AREA, PATCH_SIZE, select_patches, turned_to_water
 from basinframe.operators.raster import MAX_OPTICAL, SceneChecks, reference_grids, target_interval, valid_coverage
 from basinframe.operators.sizing import attach, materialize, restrict_to
-from basinframe.sources.folders import read_parts, skipped_damage, write_parts
+from basinframe.sources.folders import read_parts, scratch_folder, skipped_damage, stored, write_parts
 
 CELLS = PATCH_SIZE * PATCH_SIZE
 TILE = [*AREA, "row_px", "col_px"]
@@ -86,7 +86,7 @@ def radar_tiles(pixels: DataFrame, layers: DataFrame) -> DataFrame:
     """All full tiles with radar layers, water mask and its mean, ``label_fraction``."""
     vv, vh = rx.sar_scaled(rx.band(0), rx.band(1))
     grid = layers.where(F.col("layer").isin(*RADAR)).select(*AREA, "layer", "scene_id", "t_height", "t_width")
-    placed = (attach(pixels, grid, ["scene_id"])
+    placed = (attach(pixels, grid, ["scene_id"], already_materialized=True)
               .withColumns({"row_px": F.col("y") - F.col("y") % PATCH_SIZE, "col_px": F.col("x") - F.col("x") % PATCH_SIZE})
               .where((F.col("row_px") + PATCH_SIZE <= F.col("t_height")) & (F.col("col_px") + PATCH_SIZE <= F.col("t_width"))))
     fields = ", ".join(["state string, year int, area string, row_px int, col_px int, label_fraction double",
@@ -132,12 +132,13 @@ def resampled_tiles(pixels: DataFrame, layers: DataFrame, chosen: DataFrame) ->
 
     Every tile has ``most``, the maximum of each band; ``bands`` is null but for ``chosen`` tiles.
     """
-    px = attach(pixels, layers.where(~F.col("layer").isin(*RADAR)), ["scene_id"])
+    px = attach(pixels, layers.where(~F.col("layer").isin(*RADAR)), ["scene_id"], already_materialized=True)
     for axis, tile, size in (("y", "row_px", "height"), ("x", "col_px", "width")):
         lo, hi = target_interval(axis, f"t_{axis}0", f"t_d{axis}", f"s_{axis}0", f"s_d{axis}", f"t_{size}")
         starts = F.sequence(F.floor(lo / PATCH_SIZE).cast("int"), F.floor(hi / PATCH_SIZE).cast("int"))
         px = px.where(lo <= hi).withColumn(tile, F.explode(F.transform(starts, lambda i: i * PATCH_SIZE)))
-    px = attach(px, chosen.select(*TILE, F.lit(True).alias("chosen")), TILE, "left").withColumn("chosen", F.coalesce("chosen", F.lit(False)))
+    px = attach(px, chosen.select(*TILE, F.lit(True).alias("chosen")), TILE, "left", already_materialized=True)
+    px = px.withColumn("chosen", F.coalesce("chosen", F.lit(False)))
     grids = [f"{side}_{c}" for side in "st" for c in GRID if side == "t" or c not in ("height", "width")]
     bands = [rx.band(i).alias(f"b{i}") for i in range(MAX_OPTICAL)]
     return px.select(*TILE, "layer", "chosen", "y", "x", *grids, *bands).groupBy(*TILE, "layer").applyInPandas(
@@ -154,23 +155,24 @@ def _optical_channels(bands: Column, most: Column) -> Column:
         s, F.array(*[F.zip_with(F.get(s, a), F.get(s, b), rx.normalized_difference) for a, b in indices])))))
 
 
-def pack_patches(checks: SceneChecks, layers: DataFrame) -> DataFrame:
-    """Chosen tiles of all areas in ``layers``, every layer as one array; layers without a scene are 0.
+def pack_patches(checks: SceneChecks, layers: DataFrame, scratch: str) -> tuple[DataFrame, DataFrame]:
+    """Places of the chosen tiles of all areas in ``layers``, and the tiles with every layer as one array.
 
     Tiles with at least 1% of water are taken, and every fifth without any.
+    Layers without a scene are 0.  The tiles are read from tables in ``scratch``.
     """
-    radar = materialize(radar_tiles(checks.pixels, layers))
+    radar = stored(radar_tiles(checks.pixels, layers), f"{scratch}/radar")
     tiles = radar.select(*AREA, F.col("row_px").alias("row"), F.col("col_px").alias("col"), F.col("label_fraction").alias("flood_fraction"))
     chosen = materialize(select_patches(tiles).select(*AREA, F.col("row").alias("row_px"), F.col("col").alias("col_px")))
-    others = materialize(resampled_tiles(checks.pixels, layers, chosen))
+    others = stored(resampled_tiles(checks.pixels, layers, chosen), f"{scratch}/others")
     most = others.groupBy(*AREA, "layer").agg(F.array(*[F.max(F.get("most", i)) for i in range(MAX_OPTICAL)]).alias("most"))
     wanted = attach(others.where("bands is not null").drop("most"), most, [*AREA, "layer"])
     height = F.transform(F.get("bands", 0), lambda v: F.least(F.greatest(v, F.lit(0.0)), F.lit(rx.DEM_MAX_M)) / rx.DEM_MAX_M)
     values = F.when(F.col("layer") == "dem", height).otherwise(_optical_channels(F.col("bands"), F.col("most"))).cast("array<float>")
     by_tile = wanted.select(*TILE, "layer", values.alias("v")).groupBy(*TILE).agg(
         *[F.first(F.when(F.col("layer") == layer, F.col("v")), ignorenulls=True).alias(layer) for layer in (*OPTICAL, "dem")])
-    packed = attach(radar, chosen, TILE).join(by_tile, TILE, "left")
-    return packed.select("row_px", "col_px", "label_fraction", *[
+    packed = attach(radar, chosen, TILE, already_materialized=True).join(by_tile, TILE, "left")
+    return chosen, packed.select("row_px", "col_px", "label_fraction", *[
         F.coalesce(layer, F.array_repeat(F.lit(0.0).cast("float"), count * CELLS)).alias(layer) for layer, count in CHANNELS.items()], "mask", *AREA)
 
 
@@ -217,9 +219,12 @@ class PatchArchive:
         checks = SceneChecks(pending, restrict_to(pixels, pending, ["scene_id"]))
         layers = layer_scenes(checks, events)
         lacking = materialize(lacking_layers(pending, layers))
-        packed = materialize(pack_patches(checks, layers.join(lacking.where(F.size("lacking") == 0), AREA, "left_semi")))
-        sizes = materialize(packed.groupBy(*AREA).agg(F.count(F.lit(1)).alias("patches")))
-        file = F.pmod(F.xxhash64("row_px", "col_px"), F.ceil(F.col("patches") / PATCHES_PER_FILE))
-        write_parts(attach(packed, sizes, AREA).repartition(*AREA, file).drop("patches"), f"{self.root}/patches", *AREA, rows_per_file=PATCHES_PER_FILE)
+        layers = layers.join(lacking.where(F.size("lacking") == 0), AREA, "left_semi")
+        with scratch_folder(self.spark, "patch-layers") as scratch:
+            chosen, packed = pack_patches(checks, layers, scratch)
+            sizes = materialize(chosen.groupBy(*AREA).agg(F.count(F.lit(1)).alias("patches")))
+            file = F.pmod(F.xxhash64("row_px", "col_px"), F.ceil(F.col("patches") / PATCHES_PER_FILE))
+            spread = attach(packed, sizes, AREA, already_materialized=True).repartition(*AREA, file).drop("patches")
+            write_parts(spread, f"{self.root}/patches", *AREA, rows_per_file=PATCHES_PER_FILE)
         seen = lacking.join(sizes, AREA, "left").fillna(0, ["patches"])
         write_parts(seen.select("patches", "lacking", *AREA), f"{self.root}/manifest", *AREA)

@@ -35,6 +35,6 @@ def restrict_to(big: DataFrame, keys: DataFrame, on: list[str],
 
 
 def attach(big: DataFrame, small: DataFrame, on: list[str], how: str = "inner",
-           max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+           max_rows: int = DEFAULT_BROADCAST_ROWS, already_materialized: bool = False) -> DataFrame:
     """Join per-key attributes held in a small table onto a large one."""
-    return big.join(checked_broadcast(small, max_rows), on, how)
+    return big.join(checked_broadcast(small, max_rows, already_materialized), on, how)

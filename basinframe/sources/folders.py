@@ -36,6 +36,23 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(f.getPath().getName() for f in files.listStatus(where) if f.isDirectory())
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A fresh shared folder for tables that only one run needs; it is deleted afterwards."""
+    path = new_folder(spark, purpose)
+    try:
+        yield path
+    finally:
+        files, where = _located(spark, path)
+        files.delete(where, True)
+
+
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` and read it back, so that later steps scan only the columns they use."""
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @contextmanager
 def skipped_damage(spark: SparkSession) -> Iterator[None]:
     """Take damaged files for empty ones, to find out what they lack."""
