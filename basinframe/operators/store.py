@@ -1,7 +1,7 @@
 """Checks on the patch-chunk store and its layer versions.
 
 All operators work on listing rows only (sizes, times and array shapes), so
-they never open a chunk.  Per-chunk checks are one hash aggregate keyed by
+they never open a chunk.  ``event`` is the word that layer names have for the stage between pre and post.  Per-chunk checks are one hash aggregate keyed by
 ``(folder, chunk_id)`` with one conditional aggregate per layer; the expected
 layers are then unpivoted with ``stack``, so no expected-versus-found join and
 no cross product is needed.
@@ -12,13 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basinframe.sources.store import (CHUNK_LAYERS, MASK, META, file_name, folder_of,
-                                      segment, shape_is_4d)
+from basinframe.sources.store import MASK, META, chunk_layers, file_name, folder_of, segment, shape_is_4d
 
-_LAYER_ALT = "|".join(CHUNK_LAYERS)
 # '<layer>_chunk<N>.npy' or 'X_<layer>_chunk<N>.npy'; masks 'mask_chunk<N>.npy'
 # or 'y_mask_chunk<N>.npy'; metadata 'meta_chunk<N>.csv'.
-LAYER_FILE = rf"^(?:X_)?({_LAYER_ALT})_chunk([0-9]+)\.npy$"
 MASK_FILE = r"^(?:y_)?mask_chunk([0-9]+)\.npy$"
 META_FILE = r"^meta_chunk([0-9]+)\.csv$"
 STORE_FILE = r"^store/[^/]+/[^/]+/[^/]+/[^/]+$"
@@ -50,7 +47,7 @@ def changed_sources(newer: DataFrame, older: DataFrame) -> DataFrame:
     return j.filter(differs).select("path", change.alias("change"), "old_bytes", "new_bytes")
 
 
-def chunk_files(newest: DataFrame) -> DataFrame:
+def chunk_files(newest: DataFrame, event: str) -> DataFrame:
     """Store files recognised as chunk layers, masks or metadata.
 
     Columns: ``folder, name, layer, chunk_id, bytes, shape``; files that are
@@ -59,7 +56,8 @@ def chunk_files(newest: DataFrame) -> DataFrame:
     files = newest.filter(F.col("path").rlike(STORE_FILE)).select(
         folder_of("path").alias("folder"), file_name("path").alias("name"), "bytes", "shape")
     name = F.col("name")
-    layer = (F.when(name.rlike(LAYER_FILE), F.regexp_extract(name, LAYER_FILE, 1))
+    layer_file = rf"^(?:X_)?({'|'.join(chunk_layers(event))})_chunk([0-9]+)\.npy$"
+    layer = (F.when(name.rlike(layer_file), F.regexp_extract(name, layer_file, 1))
               .when(name.rlike(MASK_FILE), F.lit(MASK))
               .when(name.rlike(META_FILE), F.lit(META)))
     chunk = F.regexp_extract(name, r"_chunk([0-9]+)\.(?:npy|csv)$", 1)
@@ -68,7 +66,7 @@ def chunk_files(newest: DataFrame) -> DataFrame:
                         "bytes", "shape")
 
 
-def validate_chunks(newest: DataFrame) -> DataFrame:
+def validate_chunks(newest: DataFrame, event: str) -> DataFrame:
     """Status of every chunk found from its mask file, plus folders without masks.
 
     The first failing check names the status: ``missing_layer`` (a layer file
@@ -76,7 +74,7 @@ def validate_chunks(newest: DataFrame) -> DataFrame:
     zero dimension), ``count_mismatch`` (layers disagree on the patch count);
     otherwise ``valid`` with the patch count.
     """
-    files = chunk_files(newest)
+    files = chunk_files(newest, event)
     parts = files.filter(F.col("layer").isNotNull() & (F.col("layer") != META))
     good = F.coalesce((F.col("bytes") > 0) & shape_is_4d("shape")
                       & ~F.exists("shape", lambda d: d == 0), F.lit(False))
@@ -88,7 +86,7 @@ def validate_chunks(newest: DataFrame) -> DataFrame:
         F.count_distinct(first_dim).alias("counts"),
         F.min(first_dim).alias("first_count"),
     ).filter("has_mask")
-    status = (F.when(F.col("layers") < len(CHUNK_LAYERS), F.lit("missing_layer"))
+    status = (F.when(F.col("layers") < len(chunk_layers(event)), F.lit("missing_layer"))
                .when(~F.col("all_good"), F.lit("bad_file"))
                .when(F.col("counts") > 1, F.lit("count_mismatch"))
                .otherwise(F.lit("valid")))
@@ -105,29 +103,26 @@ def validate_chunks(newest: DataFrame) -> DataFrame:
 
 # complete_chunks: a file's layer comes from its name, with legacy 'X_' or 'y_'
 # prefixes, and its chunk id is the last run of digits in the stem (0 if none).
-_ANY_LAYER = rf"^(?:X_|y_)?({_LAYER_ALT}|{MASK})_.*\.npy$"
-REQUIRED = ("s1_pre", "s1_flood", "dem", MASK)
-OPTICAL = ("s2_pre", "s2_flood", "s2_post")
-
-
-def complete_chunks(newest: DataFrame) -> DataFrame:
+def complete_chunks(newest: DataFrame, event: str) -> DataFrame:
     """Chunk ids present in every required layer, with optical and metadata flags."""
+    any_layer = rf"^(?:X_|y_)?({'|'.join(chunk_layers(event))}|{MASK})_.*\.npy$"
+    required, optical = ("s1_pre", f"s1_{event}", "dem", MASK), ("s2_pre", f"s2_{event}", "s2_post")
     files = newest.filter(F.col("path").startswith("store/")).select(
         folder_of("path").alias("folder"), file_name("path").alias("name"))
     name = F.col("name")
     stem = F.regexp_replace(name, r"\.[^.]*$", "")
     digits = F.regexp_extract(stem, r"([0-9]+)[^0-9]*$", 1)
     chunk = F.when(digits == "", F.lit(0)).otherwise(digits.try_cast("int"))
-    layer = (F.when(name.rlike(_ANY_LAYER), F.regexp_extract(name, _ANY_LAYER, 1))
+    layer = (F.when(name.rlike(any_layer), F.regexp_extract(name, any_layer, 1))
               .when(name.rlike(META_FILE), F.lit(META)))
     tagged = files.select("folder", layer.alias("layer"), chunk.alias("chunk_id")) \
         .filter(F.col("layer").isNotNull())
-    has = {lay: F.max(F.col("layer") == lay).alias(lay) for lay in REQUIRED + OPTICAL + (META,)}
+    has = {lay: F.max(F.col("layer") == lay).alias(lay) for lay in required + optical + (META,)}
     per_chunk = tagged.groupBy("folder", "chunk_id").agg(*has.values())
     complete = F.lit(True)
-    for lay in REQUIRED:
+    for lay in required:
         complete = complete & F.col(lay)
-    has_s2 = F.col(OPTICAL[0]) & F.col(OPTICAL[1]) & F.col(OPTICAL[2])
+    has_s2 = F.col(optical[0]) & F.col(optical[1]) & F.col(optical[2])
     return per_chunk.filter(complete).select(
         "folder", "chunk_id", has_s2.alias("has_s2"), F.col(META).alias("has_meta"))
 
@@ -137,7 +132,7 @@ def complete_chunks(newest: DataFrame) -> DataFrame:
 REBUILD_REASONS = ("bad_shape", "unreadable", "empty", "missing")
 
 
-def pending_chunk_rebuilds(newest: DataFrame,
+def pending_chunk_rebuilds(newest: DataFrame, event: str,
                            force: list[tuple[str, int]] | None = None) -> DataFrame:
     """Wanted chunk files that are missing or invalid and must be rebuilt.
 
@@ -146,13 +141,13 @@ def pending_chunk_rebuilds(newest: DataFrame,
     stand for one layer the best one counts.  ``force`` lists ``(state,
     year)`` keys whose valid files are reported too, with reason ``forced``.
     """
-    files = chunk_files(newest).filter(F.col("layer").isNotNull())
+    files = chunk_files(newest, event).filter(F.col("layer").isNotNull())
     is_npy = F.col("name").endswith(".npy")
     severity = (F.when(F.col("bytes") == 0, F.lit(3))
                  .when(F.col("shape").isNull(), F.lit(2))
                  .when(is_npy & ~shape_is_4d("shape"), F.lit(1))
                  .otherwise(F.lit(0)))
-    wanted = CHUNK_LAYERS + (MASK, META)
+    wanted = chunk_layers(event) + (MASK, META)
     per_chunk = files.groupBy("folder", "chunk_id").agg(
         *[F.min(F.when(F.col("layer") == lay, severity)).alias(lay) for lay in wanted])
     stacked = per_chunk.select(
@@ -172,22 +167,22 @@ def pending_chunk_rebuilds(newest: DataFrame,
 
 
 # preferred_layer: 'layers/<State>/<year>/<area>/<layer>[_<version>].npy'.
-LAYER_VERSION_FILE = r"^layers/([^/]+)/([^/]+)/([^/]+)/(s1_flood|s2_flood|s2_pre)(?:_([^/]*))?\.npy$"
 # Preferred versions first; any other version follows, then the unversioned file.
 VERSION_PRIORITY = ("best_coverage", "composite")
 
 
-def preferred_layer(newest: DataFrame) -> DataFrame:
+def preferred_layer(newest: DataFrame, event: str) -> DataFrame:
     """The preferred readable version of each stored layer."""
+    version_file = rf"^layers/([^/]+)/([^/]+)/([^/]+)/(s1_{event}|s2_{event}|s2_pre)(?:_([^/]*))?\.npy$"
     p = F.col("path")
-    parsed = newest.filter(p.rlike(LAYER_VERSION_FILE) & (F.col("bytes") > 0)
+    parsed = newest.filter(p.rlike(version_file) & (F.col("bytes") > 0)
                            & F.col("shape").isNotNull()).select(
-        F.regexp_extract(p, LAYER_VERSION_FILE, 1).alias("state"),
-        F.regexp_extract(p, LAYER_VERSION_FILE, 2).try_cast("int").alias("year"),
-        F.regexp_extract(p, LAYER_VERSION_FILE, 3).alias("area"),
-        F.regexp_extract(p, LAYER_VERSION_FILE, 4).alias("layer"),
+        F.regexp_extract(p, version_file, 1).alias("state"),
+        F.regexp_extract(p, version_file, 2).try_cast("int").alias("year"),
+        F.regexp_extract(p, version_file, 3).alias("area"),
+        F.regexp_extract(p, version_file, 4).alias("layer"),
         "path",
-        F.regexp_extract(p, LAYER_VERSION_FILE, 5).alias("version"),
+        F.regexp_extract(p, version_file, 5).alias("version"),
         file_name(p).alias("name"),
     )
     v = F.col("version")

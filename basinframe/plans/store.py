@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basinframe.operators import store
-from basinframe.sources.store import newest_listing, two_newest_listings
+from basinframe.sources.store import event_word, newest_listing, two_newest_listings
 from basinframe.sources.tables import read_table
 
 
@@ -13,6 +13,11 @@ def _newest(spark: SparkSession, tables: str) -> DataFrame:
     return newest_listing(read_table(spark, tables, "file_listing"))
 
 
+def _newest_and_event(spark: SparkSession, tables: str) -> tuple[DataFrame, str]:
+    listing = read_table(spark, tables, "file_listing")
+    return newest_listing(listing), event_word(listing)
+
+
 def file_catalog(spark: SparkSession, tables: str) -> DataFrame:
     """Every file of the newest listing with name, state, year, area and size in MB."""
     return store.catalog(_newest(spark, tables))
@@ -26,22 +31,22 @@ def changed_sources(spark: SparkSession, tables: str) -> DataFrame:
 
 def validate_chunks(spark: SparkSession, tables: str) -> DataFrame:
     """Valid and rejected patch chunks of the newest listing, with the reason."""
-    return store.validate_chunks(_newest(spark, tables))
+    return store.validate_chunks(*_newest_and_event(spark, tables))
 
 
 def complete_chunks(spark: SparkSession, tables: str) -> DataFrame:
     """Chunk ids present in every required layer, with optical and metadata flags."""
-    return store.complete_chunks(_newest(spark, tables))
+    return store.complete_chunks(*_newest_and_event(spark, tables))
 
 
 def pending_chunk_rebuilds(spark: SparkSession, tables: str) -> DataFrame:
     """Chunk files that are missing or invalid in the newest listing."""
-    return store.pending_chunk_rebuilds(_newest(spark, tables))
+    return store.pending_chunk_rebuilds(*_newest_and_event(spark, tables))
 
 
 def preferred_layer(spark: SparkSession, tables: str) -> DataFrame:
     """The preferred readable version of each stored layer."""
-    return store.preferred_layer(_newest(spark, tables))
+    return store.preferred_layer(*_newest_and_event(spark, tables))
 
 
 _ENTRIES = "SELECT DISTINCT ON (listing_id, path) * FROM file_listing"

@@ -11,12 +11,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Layers of a patch chunk, in storage order, and the chunk's metadata table.
-CHUNK_LAYERS = ("s1_pre", "s1_flood", "s1_post", "s2_pre", "s2_flood", "s2_post", "dem")
+# The water mask and the metadata table of a patch chunk.
 MASK = "mask"
 META = "meta"
 
 
+def chunk_layers(event: str) -> tuple[str, ...]:
+    """Layers of a patch chunk, in storage order; ``event`` is the store's word for the stage between pre and post."""
+    return (*[f"{sensor}_{stage}" for sensor in ("s1", "s2") for stage in ("pre", event, "post")], "dem")
+
+
+def event_word(listing: DataFrame) -> str:
+    """The word besides pre and post that follows ``s1_`` in the listed file names; "event" if none does."""
+    word = F.regexp_extract(file_name("path"), "s1_([a-z]+)", 1)
+    found = listing.select(word.alias("word")).where(~F.col("word").isin("", "pre", "post", "chunk")).agg(F.min("word")).first()[0]
+    return found or "event"
+
+
 def distinct_entries(listing: DataFrame) -> DataFrame:
     return listing.dropDuplicates(["listing_id", "path"])
 
