@@ -161,10 +161,10 @@ def pack_patches(checks: SceneChecks, layers: DataFrame, scratch: str) -> tuple[
     Tiles with at least 1% of water are taken, and every fifth without any.
     Layers without a scene are 0.  The tiles are read from tables in ``scratch``.
     """
-    radar = stored(radar_tiles(checks.pixels, layers), f"{scratch}/radar")
+    radar = stored(radar_tiles(checks.pixels, layers), f"{scratch}/radar", wide=True)
     tiles = radar.select(*AREA, F.col("row_px").alias("row"), F.col("col_px").alias("col"), F.col("label_fraction").alias("flood_fraction"))
     chosen = materialize(select_patches(tiles).select(*AREA, F.col("row").alias("row_px"), F.col("col").alias("col_px")))
-    others = stored(resampled_tiles(checks.pixels, layers, chosen), f"{scratch}/others")
+    others = stored(resampled_tiles(checks.pixels, layers, chosen), f"{scratch}/others", wide=True)
     most = others.groupBy(*AREA, "layer").agg(F.array(*[F.max(F.get("most", i)) for i in range(MAX_OPTICAL)]).alias("most"))
     wanted = attach(others.where("bands is not null").drop("most"), most, [*AREA, "layer"])
     height = F.transform(F.get("bands", 0), lambda v: F.least(F.greatest(v, F.lit(0.0)), F.lit(rx.DEM_MAX_M)) / rx.DEM_MAX_M)
@@ -225,6 +225,6 @@ class PatchArchive:
             sizes = materialize(chosen.groupBy(*AREA).agg(F.count(F.lit(1)).alias("patches")))
             file = F.pmod(F.xxhash64("row_px", "col_px"), F.ceil(F.col("patches") / PATCHES_PER_FILE))
             spread = attach(packed, sizes, AREA, already_materialized=True).repartition(*AREA, file).drop("patches")
-            write_parts(spread, f"{self.root}/patches", *AREA, rows_per_file=PATCHES_PER_FILE)
+            write_parts(spread, f"{self.root}/patches", *AREA, rows_per_file=PATCHES_PER_FILE, wide=True)
         seen = lacking.join(sizes, AREA, "left").fillna(0, ["patches"])
         write_parts(seen.select("patches", "lacking", *AREA), f"{self.root}/manifest", *AREA)

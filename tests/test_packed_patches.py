@@ -1,12 +1,14 @@
 """Packed patches against the row-wise raster operators, and an archive that is completed."""
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from basinframe.functions import raster as rx
 from basinframe.operators import raster
 from basinframe.operators.packed_patches import CELLS, CHANNELS, PatchArchive, layer_scenes
+from basinframe.sources.folders import stored
 from basinframe.sources.tables import read_events, read_table
 
 
@@ -47,6 +49,13 @@ def test_unpacking_gives_back_every_pixel(inputs, archive):
         assert np.mean(patch.mask) == pytest.approx(patch.label_fraction)
 
 
+def test_few_patches_are_unpacked_at_once(spark, tmp_path):
+    rows = spark.range(0, 100, 1, 1).select("id", F.array_repeat(F.lit(0.0), 50).alias("layer"))
+    assert stored(rows, f"{tmp_path}/wide", wide=True).count() == 100
+    groups = [pq.ParquetFile(f).metadata for f in (tmp_path / "wide").glob("*.parquet")]
+    assert max(m.row_group(i).num_rows for m in groups for i in range(m.num_row_groups)) <= 16
+
+
 def test_only_damaged_forced_and_missing_areas_are_packed_again(spark, inputs, archive):
     scenes, pixels, events = inputs
     before = set(archive.patches().inputFiles())
